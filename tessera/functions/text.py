@@ -62,3 +62,16 @@ def python_list_literal(values: str | Column) -> Column:
         lambda v: F.when(v.isNull(), F.lit("None")).otherwise(F.concat(F.lit("'"), v, F.lit("'"))),
     )
     return F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
+
+
+def python_value_literal(value: Column, quoted: bool) -> Column:
+    """``'text'`` (or the bare value when not quoted), ``None`` for NULL."""
+    text = value.cast("string")
+    shown = F.concat(F.lit("'"), text, F.lit("'")) if quoted else text
+    return F.when(value.isNull(), F.lit("None")).otherwise(shown)
+
+
+def python_tuple_literal(*values: tuple[Column, bool]) -> Column:
+    """Render values as a tuple, e.g. ``('Joseph', 'Maths', 83)``."""
+    parts = [python_value_literal(v, q) for v, q in values]
+    return F.concat(F.lit("("), F.concat_ws(", ", *parts), F.lit(")"))
