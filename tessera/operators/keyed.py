@@ -134,3 +134,27 @@ def count_and_mean_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
 def row_count(df: DataFrame, out_col: str = "n") -> DataFrame:
     """Rows of ``df`` as a one-row DataFrame, counted on the cluster."""
     return df.agg(F.count(F.lit(1)).alias(out_col))
+
+
+def sequence_number(df: DataFrame, order: Sequence[Column], seq_col: str = "seq") -> DataFrame:
+    """Number the rows 1..n in a global order without one task seeing them all.
+
+    A window with no partition key would move every row to a single task.
+    Instead the rows are range-sorted across many tasks, the sorted result
+    is checkpointed (so numbering and counting see the same stored order,
+    even after a lost executor), the per-task row counts are turned into
+    starting offsets (one small row per task), and each row gets its task's
+    offset plus its position within the task. Rows equal in the sort keys
+    get consecutive numbers in an arbitrary order.
+    """
+    from ..session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_task", F.spark_partition_id()) \
+        .withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    low_bits = (1 << 33) - 1
+    counts = ordered.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_offset"))
+    numbered = ordered.join(F.broadcast(offsets), "_task").withColumn(
+        seq_col, F.col("_offset") + F.col("_row").bitwiseAND(F.lit(low_bits)) + F.lit(1))
+    return numbered.drop("_task", "_row", "_offset")
