@@ -104,8 +104,16 @@ def render_local(ts: str | Column, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def birth_date(as_of_year: Column, age: Column, month: int = 4, day: int = 1) -> Column:
-    """Date in year ``as_of_year - age`` on a fixed month and day."""
-    return F.make_date((as_of_year - age).cast("int"), F.lit(month), F.lit(day))
+    """Date in year ``as_of_year - age`` on a fixed month and day; NULL when
+    that year is outside 1..9999."""
+    year = as_of_year - age
+    return F.when(year.between(1, 9999), F.make_date(year.cast("int"), F.lit(month), F.lit(day)))
+
+
+def wall_clock_hour(ntz: str | Column) -> Column:
+    """A ``TIMESTAMP_NTZ`` truncated to its hour, staying ``TIMESTAMP_NTZ``."""
+    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ntz))
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)), _epoch_ntz())
 
 
 def to_instant(value: str | datetime) -> datetime:

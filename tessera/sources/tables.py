@@ -83,10 +83,14 @@ class Layout:
         return "_PARTITIONTIME" if self.hourly == "ingestion" else self.hourly
 
     def to_property(self) -> str:
-        """``key=value`` pairs joined by ``;`` (kept free of quotes for SQL)."""
+        """``key=value`` pairs joined by ``;``.
+
+        Kept free of quotes for SQL, and of the text "url": Spark redacts
+        property values that match its redaction pattern.
+        """
         items = []
         if self.hourly:
-            items.append(f"hourly={self.hourly}")
+            items.append(f"by_hour={self.hourly}")
         if self.range:
             r = self.range
             items.append(f"range={r.column},{r.start},{r.end},{r.interval}")
@@ -106,7 +110,7 @@ class Layout:
             col, start, end, interval = raw["range"].split(",")
             rng = RangeSpec(col, int(start), int(end), int(interval))
         cluster = tuple(c for c in raw.get("cluster_by", "").split(",") if c)
-        return Layout(hourly=raw.get("hourly"), range=rng, cluster_by=cluster,
+        return Layout(hourly=raw.get("by_hour"), range=rng, cluster_by=cluster,
                       require_partition_filter=raw.get("require_partition_filter") == "true")
 
 
