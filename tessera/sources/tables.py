@@ -212,6 +212,7 @@ def insert_rows(spark: SparkSession, name: str, df: DataFrame, overwrite: bool =
     target = spark.table(name).schema
     rows = conform(_with_layout_columns(df, layout, ingest_ts), target)
     distribute_for_write(rows, layout).write.insertInto(name, overwrite=overwrite)
+    spark.catalog.refreshTable(name)
 
 
 def append_rows(spark: SparkSession, name: str, df: DataFrame, schema: StructType | None = None,
@@ -319,6 +320,7 @@ def copy_tables(spark: SparkSession, sources: Sequence[str], destination: str, m
     rows = conform(union, spark.table(destination).schema)
     distribute_for_write(rows, table_layout(spark, destination)).write.insertInto(
         destination, overwrite=(mode == "overwrite"))
+    spark.catalog.refreshTable(destination)
     return spark.table(destination)
 
 
