@@ -77,7 +77,7 @@ def impute_min_temperature(df: DataFrame) -> tuple[DataFrame, PipelineModel]:
     train = with_stats.where(F.col("min_temperature").isNotNull() & F.col("max_temperature").isNotNull()
                              & F.col("month_spread").isNotNull())
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=IMPUTE_FEATURES, outputCol="features"),
+        VectorAssembler(inputCols=IMPUTE_FEATURES, outputCol="features", handleInvalid="keep"),
         LinearRegression(featuresCol="features", labelCol="min_temperature", predictionCol="_pred"),
     ]).fit(train)
     can_predict = F.col("max_temperature").isNotNull() & F.col("month_spread").isNotNull()
