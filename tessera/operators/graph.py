@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import reliable_checkpoint
 
 
 def bipartite_components(nodes: DataFrame, edges: DataFrame, node: str = "name", link: str = "key",
@@ -27,11 +27,9 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, node: str = "name",
 
     ``edges`` holds ``node, link`` pairs; repeated pairs are ignored.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
     edges = edges.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = nodes.select(node, F.col(node).alias(label)).checkpoint()
+    edges = reliable_checkpoint(edges)
+    labels = reliable_checkpoint(nodes.select(node, F.col(node).alias(label)))
     for _ in range(max_rounds):
         via_link = edges.join(labels, node).groupBy(link).agg(F.min(label).alias("_via"))
         offered = edges.join(via_link, link).groupBy(node).agg(F.min("_via").alias("_offer"))
@@ -40,7 +38,7 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, node: str = "name",
         parent = stepped.select(F.col(node).alias("_p"), F.col(label).alias("_pl"))
         jumped = stepped.join(parent, stepped[label] == parent["_p"], "left").select(
             node, F.least(F.col(label), F.coalesce("_pl", F.col(label))).alias(label))
-        jumped = jumped.checkpoint()
+        jumped = reliable_checkpoint(jumped)
         changed = jumped.join(labels.withColumnRenamed(label, "_old"), node) \
             .where(F.col(label) != F.col("_old")).limit(1).count()
         labels = jumped

@@ -147,11 +147,10 @@ def sequence_number(df: DataFrame, order: Sequence[Column], seq_col: str = "seq"
     offset plus its position within the task. Rows equal in the sort keys
     get consecutive numbers in an arbitrary order.
     """
-    from ..session import ensure_checkpoint_dir
+    from ..session import reliable_checkpoint
 
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_task", F.spark_partition_id()) \
-        .withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    ordered = reliable_checkpoint(df.orderBy(*order).withColumn("_task", F.spark_partition_id())
+                                  .withColumn("_row", F.monotonically_increasing_id()))
     low_bits = (1 << 33) - 1
     counts = ordered.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_offset"))

@@ -157,13 +157,6 @@ WHERE k = 1
 """
 
 
-# What the streaming ingest holds once every row has arrived.
-STREAMING_PEOPLE_INGEST_SQL = f"""
-SELECT row_id, name, age, dob, date_trunc('hour', received_at) AS _PARTITIONTIME
-FROM ({PEOPLE_IDEMPOTENT_APPEND_SQL})
-"""
-
-
 def people_sql_insert(spark: SparkSession, folder: str) -> DataFrame:
     """Insert all person rows in one statement into an existing table whose
     columns are stored in another order, matching columns by name."""

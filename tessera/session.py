@@ -24,6 +24,9 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Let small shuffles fan out over all cores instead of one task;
+        # large shuffles are far above this floor and are unaffected.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
@@ -88,3 +91,21 @@ def new_workspace(spark: SparkSession, job: str) -> Workspace:
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read one input table stored as ``{folder}/{name}.parquet``."""
     return spark.read.parquet(f"{_strip_slash(folder)}/{name}.parquet")
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    A plain ``checkpoint()`` runs the plan once to count and again to write;
+    persisting first lets the write reuse the computed blocks. The result
+    reads from the checkpoint files, so its lineage is cut and it survives
+    the loss of the executors that computed it.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -34,25 +34,21 @@ def feed_format(feed_file: str = "feed_file") -> Column:
     return F.when(name.endswith(".json"), F.lit("json")).when(name.endswith(".csv"), F.lit("csv"))
 
 
-def _json_field(v: Column, name: str) -> tuple[Column, Column]:
-    """(value, ok) of one field of a parsed JSON object."""
-    raw = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(raw)
+def _json_value(name: str) -> tuple[Column, Column]:
+    """(value, ok) of one field from its staged ``_raw_*`` and ``_kind_*`` columns."""
+    raw, kind = F.col(f"_raw_{name}"), F.col(f"_kind_{name}")
     absent = raw.isNull() | (kind == "VOID")
     if name in INTEGER_FIELDS:
         text = F.try_variant_get(raw, "$", "string")
         from_text = F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
         value = F.when(kind.isin(*_JSON_INTEGER_TYPES), F.try_variant_get(raw, "$", "bigint")) \
             .when(kind == "STRING", from_text)
-        ok = absent | value.isNotNull()
     elif name in NUMBER_FIELDS:
         numeric = kind.isin(*_JSON_INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
         value = F.when(numeric, F.try_variant_get(raw, "$", "double"))
-        ok = absent | value.isNotNull()
     else:
         value = F.when(kind == "BOOLEAN", F.try_variant_get(raw, "$", "boolean"))
-        ok = absent | value.isNotNull()
-    return F.when(absent, F.lit(None)).otherwise(value), ok
+    return F.when(absent, F.lit(None)).otherwise(value), absent | value.isNotNull()
 
 
 def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -63,21 +59,30 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     right JSON types: integers as JSON integers or strings of an optional
     sign and digits, temperatures as JSON numbers, rain and snow as
     booleans; null or a missing key gives NULL.
+
+    The work is staged in separate projections (parse once into a
+    ``VARIANT``, then pull each field, then read each field's type) so
+    every line is parsed once rather than once per field reference.
     """
     line = F.col(line_col)
+    cols = lines.columns
+    staged = lines.select("*", F.try_parse_json(line).alias("_v"), F.json_object_keys(line).alias("_keys"))
+    staged = staged.select("*", F.schema_of_variant("_v").alias("_kind"),
+                           *[F.try_variant_get("_v", f"$.{n}", "variant").alias(f"_raw_{n}") for n in FIELDS])
+    staged = staged.select("*", *[F.schema_of_variant(f"_raw_{n}").alias(f"_kind_{n}") for n in FIELDS])
     skip = line.rlike(f"^{WHITE_SPACE_CLASS}*$")
-    v = F.try_parse_json(line)
-    keys = F.json_object_keys(line)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    known_keys = F.coalesce(F.size(F.array_except(keys, F.array(*[F.lit(f) for f in FIELDS]))) == 0,
+    is_object = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
+    known_keys = F.coalesce(F.size(F.array_except("_keys", F.array(*[F.lit(f) for f in FIELDS]))) == 0,
                             F.lit(False))
-    parsed = {name: _json_field(v, name) for name in FIELDS}
-    fields_ok = F.lit(True)
+    parsed = {name: _json_value(name) for name in FIELDS}
+    good = is_object & known_keys
     for _, ok in parsed.values():
-        fields_ok = fields_ok & F.coalesce(ok, F.lit(False))
-    good = is_object & known_keys & fields_ok
-    return lines.select("*", skip.alias("skip"), (~skip & ~good).alias("bad"),
-                        *[F.when(~skip & good, val).alias(name) for name, (val, _) in parsed.items()])
+        good = good & F.coalesce(ok, F.lit(False))
+    checked = staged.select(*cols, *[F.col(f"_raw_{n}") for n in FIELDS], *[F.col(f"_kind_{n}") for n in FIELDS],
+                            skip.alias("skip"), good.alias("_good"))
+    return checked.select(*cols, "skip", (~F.col("skip") & ~F.col("_good")).alias("bad"),
+                          *[F.when(~F.col("skip") & F.col("_good"), val).alias(name)
+                            for name, (val, _) in parsed.items()])
 
 
 def _csv_field(text: Column, name: str) -> tuple[Column, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import keyed as K
 from ..operators import text as T
-from ..plans.people_jobs import PEOPLE_SCHEMA, HOURLY_LAYOUT
+from ..plans.people_jobs import HOURLY_LAYOUT, PEOPLE_IDEMPOTENT_APPEND_SQL, PEOPLE_SCHEMA
 from ..plans.weather_jobs import WEATHER_SCHEMA
 from ..session import Workspace, new_workspace
 from ..sources import feed as FD
@@ -80,6 +80,13 @@ def streaming_people_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return people_ingest_stream(spark, folder, new_workspace(spark, "streaming_people_ingest"))
 
 
+# What the hourly table holds once every person row has arrived.
+STREAMING_PEOPLE_INGEST_SQL = f"""
+SELECT row_id, name, age, dob, date_trunc('hour', received_at) AS _PARTITIONTIME
+FROM ({PEOPLE_IDEMPOTENT_APPEND_SQL})
+"""
+
+
 def feed_load_stream(spark: SparkSession, folder: str, ws: Workspace,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Load delivered weather files as they arrive, each file once.
