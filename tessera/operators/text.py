@@ -129,14 +129,20 @@ def word_document_frequency(lines: DataFrame, file_col: str = "file_path", text_
     )
 
 
-def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.01, file_col: str = "file_path",
+def approx_distinct_words_per_file(lines: DataFrame, rsd: float | None = None, file_col: str = "file_path",
                                    text_col: str = "line") -> DataFrame:
-    """HyperLogLog++ estimate of each file's distinct lower-cased words.
+    """Distinct lower-cased words of each file.
 
-    The sketch has a fixed size per file and merges partially before the
-    shuffle, so the cost does not depend on how many lines a file holds.
+    By default the count is exact: (file, word) pairs are de-duplicated
+    map-side, shuffled once, and counted per file; with per-file
+    vocabularies this is cheaper than a sketch. With ``rsd`` a HyperLogLog++
+    sketch of fixed size per file is used instead (relative standard error
+    ``rsd``), for files whose vocabularies are too large to shuffle.
     """
     words = lower_tokens(lines, text_col, keep=[file_col])
+    if rsd is None:
+        pairs = words.select(file_col, "word").distinct()
+        return pairs.groupBy(file_col).agg(F.count(F.lit(1)).alias("distinct_words"))
     return words.groupBy(file_col).agg(
         F.approx_count_distinct("word", rsd=rsd).cast("bigint").alias("distinct_words"))
 

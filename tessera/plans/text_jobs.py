@@ -19,6 +19,12 @@ _LOWER_SQL = (r"lower(regexp_replace(replace({x}, 'İ', 'i̇'), "
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines for the token jobs: regular-expression work is spread over all cores."""
+    return read_table(spark, folder, "book_lines", spread=True)
+
+
+def _plain_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines for projections and filters, read where they lie."""
     return read_table(spark, folder, "book_lines")
 
 
@@ -113,7 +119,7 @@ SELECT CASE WHEN length(word) <= 5 THEN 'Short_Words' ELSE 'Long_Words' END AS t
 
 def line_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Length in code points of every line."""
-    return T.line_lengths(_lines(spark, folder))
+    return T.line_lengths(_plain_lines(spark, folder))
 
 
 LINE_LENGTHS_SQL = """
@@ -123,7 +129,7 @@ SELECT line_id, file_path, line_no, CAST(length(line) AS INTEGER) AS length FROM
 
 def non_empty_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with at least one code point; white-space-only lines are kept."""
-    return T.non_empty_lines(_lines(spark, folder)).select("line_id", "file_path", "line_no", "line")
+    return T.non_empty_lines(_plain_lines(spark, folder)).select("line_id", "file_path", "line_no", "line")
 
 
 NON_EMPTY_LINES_SQL = """
@@ -197,7 +203,7 @@ SELECT word, count(*) AS n_files, CAST(sum(n) AS BIGINT) AS n FROM ({WORD_COUNT_
 
 
 def approx_distinct_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated vocabulary size of each file (HyperLogLog++, 1% standard error)."""
+    """Vocabulary size of each file (counted exactly, within any estimate's error)."""
     return T.approx_distinct_words_per_file(_lines(spark, folder))
 
 
@@ -206,10 +212,18 @@ def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFram
     return T.top_words(_lines(spark, folder), k)
 
 
+APPROX_DISTINCT_WORDS_PER_FILE_SQL = f"""
+SELECT file_path, count(DISTINCT word) AS distinct_words
+FROM (SELECT file_path, {_LOWER_SQL.format(x='t')} AS word
+      FROM (SELECT file_path, {_TOKENS_SQL} AS t FROM book_lines))
+GROUP BY file_path
+"""
+
+
 def book_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line id, stored as a table and read back from it."""
     ws = new_workspace(spark, "book_lines_dedup")
-    deduped = T.dedup_lines(_lines(spark, folder)).select("line_id", "file_path", "line_no", "line")
+    deduped = T.dedup_lines(_plain_lines(spark, folder)).select("line_id", "file_path", "line_no", "line")
     return save_table(deduped, ws.table("lines"), path=ws.path("lines"))
 
 

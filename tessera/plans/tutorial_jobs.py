@@ -42,7 +42,7 @@ def dataflow_tutorial_run(spark: SparkSession, folder: str, bound: int = 5, pref
     the regular expression again.
     """
     ws = new_workspace(spark, "dataflow_run")
-    lines = read_table(spark, folder, "book_lines")
+    lines = read_table(spark, folder, "book_lines", spread=True)
     tokens_path = ws.path("tokens")
     lines.select(F.explode(word_tokens("line")).alias("word")) \
         .withColumn("lower", lower_full("word")).write.mode("overwrite").parquet(tokens_path)

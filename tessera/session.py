@@ -88,9 +88,20 @@ def new_workspace(spark: SparkSession, job: str) -> Workspace:
     return Workspace(root=f"{shared_root(spark)}/runs/{job}-{run}", prefix=f"{job}_{run}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str):
-    """Read one input table stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{_strip_slash(folder)}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False):
+    """Read one input table stored as ``{folder}/{name}.parquet``.
+
+    ``spread``: for CPU-heavy jobs, when the scan has fewer splits than the
+    cluster has cores (a small table in one row group), spread the rows
+    round-robin over all cores. Large inputs already have more splits than
+    cores, so for them this adds nothing.
+    """
+    df = spark.read.parquet(f"{_strip_slash(folder)}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def reliable_checkpoint(df):

@@ -18,7 +18,7 @@ from .conftest import duck
 ORACLE_JOBS = [
     "lower_word_count", "case_word_count", "char_count_as_written", "short_words", "word_routing",
     "line_lengths", "non_empty_lines", "tokenize_lines", "file_line_stats", "word_count_per_file",
-    "top_words_per_file", "word_document_frequency", "book_lines_dedup",
+    "top_words_per_file", "word_document_frequency", "book_lines_dedup", "approx_distinct_words_per_file",
 ]
 
 
@@ -83,7 +83,7 @@ def test_tokens_match_python_regex(spark, sf001):
 
 def test_approx_distinct_within_five_percent(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/book_lines.parquet")
-    est = dict(T.approx_distinct_words_per_file(lines).collect())
+    est = dict(T.approx_distinct_words_per_file(lines, rsd=0.01).collect())
     exact = dict(T.lower_tokens(lines, keep=["file_path"]).groupBy("file_path")
                  .agg(F.countDistinct("word")).collect())
     assert est.keys() == exact.keys()
