@@ -1,7 +1,7 @@
 """The two whole jobs, each from one entry point.
 
-``dataflow_tutorial_run`` reads the text once and runs every text and
-collection branch, writing all their text outputs. ``warehouse_tutorial_run``
+``dataflow_run`` reads the text once and runs every text and
+collection branch, writing all their text outputs. ``warehouse_run``
 creates tables, inserts and loads weather rows, ingests people into hourly,
 range-partitioned and clustered tables, copies tables and runs queries.
 Each returns a report: one row per output with its location and row count,
@@ -33,7 +33,7 @@ def _report(spark: SparkSession, outputs: dict[str, tuple[str, DataFrame]]) -> D
     return K.union_all(counts)
 
 
-def dataflow_tutorial_run(spark: SparkSession, folder: str, bound: int = 5, prefix: str = "O",
+def dataflow_run(spark: SparkSession, folder: str, bound: int = 5, prefix: str = "O",
                           lower: int = 2, upper: int = 5) -> DataFrame:
     """Run every dataflow branch over the inputs of ``folder``.
 
@@ -82,7 +82,7 @@ def dataflow_tutorial_run(spark: SparkSession, folder: str, bound: int = 5, pref
     return _report(spark, out)
 
 
-def warehouse_tutorial_run(spark: SparkSession, folder: str, tag: str = question_jobs.DEFAULT_TAG) -> DataFrame:
+def warehouse_run(spark: SparkSession, folder: str, tag: str = question_jobs.DEFAULT_TAG) -> DataFrame:
     """Create, load, ingest, copy and query tables from the inputs of ``folder``."""
     ws = new_workspace(spark, "warehouse_run")
     out: dict[str, tuple[str, DataFrame]] = {}

@@ -4,11 +4,11 @@ matches an independent count of the same rows."""
 from __future__ import annotations
 
 from tessera.operators import text as T
-from tessera.plans import tutorial_jobs as M
+from tessera.plans import full_runs as M
 
 
 def test_dataflow_run_report(spark, sf001):
-    report = {r["output"]: r["n"] for r in M.dataflow_tutorial_run(spark, sf001).collect()}
+    report = {r["output"]: r["n"] for r in M.dataflow_run(spark, sf001).collect()}
     lines = spark.read.parquet(f"{sf001}/book_lines.parquet")
     assert report["word_count"] == T.word_count(lines).count()
     assert report["case_word_count"] == T.word_count(lines, lower=False).count()
@@ -22,7 +22,7 @@ def test_dataflow_run_report(spark, sf001):
 
 
 def test_warehouse_run_report(spark, sf001):
-    report = {r["output"]: r["n"] for r in M.warehouse_tutorial_run(spark, sf001).collect()}
+    report = {r["output"]: r["n"] for r in M.warehouse_run(spark, sf001).collect()}
     weather = spark.read.parquet(f"{sf001}/weather_daily.parquet").count()
     people = spark.read.parquet(f"{sf001}/person_rows.parquet").count()
     assert report["weather"] == weather and report["weather_both"] == 2 * weather

@@ -31,7 +31,7 @@ def test_contact_cogroup_matches_sql(spark, data_root, folder):
     assert_same_bag(C.contact_cogroup(spark, d), duck(d), C.CONTACT_COGROUP_SQL)
 
 
-# The marks register of the tutorial: seven students, four subjects each.
+# A small marks register: seven students, four subjects each.
 MARKS = {
     "Joseph": (83, 74, 91, 82), "Jimmy": (69, 62, 97, 80), "Tina": (78, 73, 68, 87),
     "Thomas": (87, 93, 91, 74), "Cory": (56, 65, 71, 68), "Jackeline": (86, 62, 75, 83),

@@ -1,4 +1,4 @@
-"""People jobs: DuckDB SQL on the driver-style tables, and the time-filter
+"""People jobs: DuckDB SQL on the stored tables, and the time-filter
 cases on three made-up rows ingested at 09:15, 10:15 and 11:15 UTC."""
 
 from __future__ import annotations

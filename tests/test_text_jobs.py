@@ -15,14 +15,14 @@ from tessera.plans import text_jobs as J
 from .compare import assert_same_bag, spark_bag
 from .conftest import duck
 
-ORACLE_JOBS = [
+SQL_JOBS = [
     "lower_word_count", "case_word_count", "char_count_as_written", "short_words", "word_routing",
     "line_lengths", "non_empty_lines", "tokenize_lines", "file_line_stats", "word_count_per_file",
     "top_words_per_file", "word_document_frequency", "book_lines_dedup", "approx_distinct_words_per_file",
 ]
 
 
-@pytest.mark.parametrize("name", ORACLE_JOBS)
+@pytest.mark.parametrize("name", SQL_JOBS)
 def test_text_job_matches_sql(spark, sf001, name):
     con = duck(sf001)
     assert_same_bag(getattr(J, name)(spark, sf001), con, getattr(J, name.upper() + "_SQL"))
