@@ -18,8 +18,10 @@ def question_url(id_col: str = "id") -> Column:
 
 
 def has_tag_text(tag: str, tags_col: str = "tags") -> Column:
-    """Case-sensitive literal substring test; NULL tags never match."""
-    return F.coalesce(F.contains(F.col(tags_col), F.lit(tag)), F.lit(False))
+    """Case-sensitive literal substring test, for ``where``: NULL tags give
+    NULL, which a filter drops. Kept as a bare ``contains`` so Spark pushes
+    it into the Parquet scan."""
+    return F.col(tags_col).contains(tag)
 
 
 def normalised_tags(tags_col: str = "tags") -> Column:
