@@ -145,11 +145,15 @@ def sequence_number(df: DataFrame, order: Sequence[Column], seq_col: str = "seq"
     even after a lost executor), the per-task row counts are turned into
     starting offsets (one small row per task), and each row gets its task's
     offset plus its position within the task. Rows equal in the sort keys
-    get consecutive numbers in an arbitrary order.
+    get consecutive numbers in an arbitrary order; a per-row tie-breaker
+    taken from the input is the last sort key, so even many equal rows
+    (copies) are split across tasks by the range partitioner.
     """
     from ..session import reliable_checkpoint
 
-    ordered = reliable_checkpoint(df.orderBy(*order).withColumn("_task", F.spark_partition_id())
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = reliable_checkpoint(tagged.orderBy(*order, F.col("_tie")).drop("_tie")
+                                  .withColumn("_task", F.spark_partition_id())
                                   .withColumn("_row", F.monotonically_increasing_id()))
     low_bits = (1 << 33) - 1
     counts = ordered.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))

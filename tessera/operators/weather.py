@@ -34,13 +34,14 @@ def dedup_with_conflicts(df: DataFrame) -> DataFrame:
     """Distinct rows (all columns, NULL equal to NULL) with ``conflict``: another
     distinct row exists for the same station and day.
 
-    Rows are hash-distributed once by station-day; both the distinct and the
-    conflict count reuse that distribution, so there is a single shuffle and
-    no station-day is ever large.
+    Copies are removed by an aggregate whose partial phase runs before the
+    shuffle, so even a group of identical rows holding a large share of the
+    input collapses map-side. The conflict count then runs over distinct
+    rows only, where a station-day holds a handful of rows.
     """
-    spread = df.repartition(*STATION_DAY).dropDuplicates()
+    distinct = df.dropDuplicates()
     w = Window.partitionBy(*STATION_DAY)
-    return spread.withColumn("conflict", F.count(F.lit(1)).over(w) > 1)
+    return distinct.withColumn("conflict", F.count(F.lit(1)).over(w) > 1)
 
 
 def monthly_summary(df: DataFrame) -> DataFrame:

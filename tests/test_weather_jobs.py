@@ -115,3 +115,12 @@ def test_concat_refuses_different_columns(spark):
 def test_strict_part_failure_is_spark_error(spark):
     with pytest.raises(PySparkException):
         spark.range(1).select(F.raise_error(F.lit("x"))).collect()
+
+
+def test_sequence_number_splits_equal_keys(spark):
+    # Many identical rows: numbering stays consecutive and work spreads over tasks.
+    df = spark.range(0, 20000, numPartitions=8).select(F.lit(1).alias("k"))
+    numbered = K.sequence_number(df, [F.col("k")])
+    per_task = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1
+    assert sorted(r["seq"] for r in numbered.collect()) == list(range(1, 20001))
