@@ -37,10 +37,12 @@ def route_label(part_col: str = "part") -> Column:
     return F.coalesce(F.col(part_col).cast("string"), F.lit(QUARANTINE))
 
 
-def write_parts(df: DataFrame, path: str, part_col: str = "part", fmt: str = "parquet") -> None:
-    """Write every part, and the quarantine if any, in one partitioned write."""
+def write_parts(df: DataFrame, path: str, part_col: str = "part", fmt: str = "parquet",
+                replace: bool = False) -> None:
+    """Write every part, and the quarantine if any, in one partitioned write
+    (an existing ``path`` is an error unless ``replace``)."""
     routed = df.withColumn("route", route_label(part_col)).drop(part_col)
-    routed.write.mode("overwrite").partitionBy("route").format(fmt).save(path)
+    routed.write.mode("overwrite" if replace else "errorifexists").partitionBy("route").format(fmt).save(path)
 
 
 def read_parts(spark, path: str, part_col: str = "part") -> DataFrame:

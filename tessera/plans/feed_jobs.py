@@ -21,15 +21,16 @@ def load_feed(spark: SparkSession, lines: DataFrame, target: str, report_path: s
               target_path: str | None = None) -> DataFrame:
     """Validate delivered lines, store the per-file report, append accepted rows.
 
-    The lines are parsed once and stored next to the report; the report
+    ``report_path`` must not exist yet. The lines are parsed once and
+    stored next to the report; the report
     (every file with its verdict, rejected files by path) is written from
     them, then the target table is created with the declared weather schema
     if absent and only rows of accepted files are appended.
     """
     parsed_path = report_path.rstrip("/") + "_parsed_lines"
-    FD.parse_feed_lines(lines).write.mode("overwrite").parquet(parsed_path)
+    FD.parse_feed_lines(lines).write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    FD.file_report(parsed).write.mode("overwrite").parquet(report_path)
+    FD.file_report(parsed).write.mode("errorifexists").parquet(report_path)
     TB.append_rows(spark, target, FD.accepted_rows(parsed), schema=WEATHER_SCHEMA, path=target_path)
     return spark.table(target)
 

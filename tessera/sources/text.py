@@ -1,8 +1,9 @@
 """Text files in and out.
 
 Lines are read with Spark's text source, which splits on ``\\n``, ``\\r\\n``
-and a lone ``\\r``. Text outputs replace earlier output at their own path
-only; NULL values are written as empty lines.
+and a lone ``\\r``. NULL values are written as empty lines. Writers refuse
+an existing path unless asked to replace it; the jobs write into folders
+they created in the same run.
 """
 
 from __future__ import annotations
@@ -19,22 +20,24 @@ def read_lines(spark: SparkSession, path: str | list[str], with_file: bool = Fal
     return df
 
 
-def write_lines(df: DataFrame, path: str, line: str | Column | None = None) -> None:
-    """Write one text line per row, replacing earlier output at ``path``.
+def write_lines(df: DataFrame, path: str, line: str | Column | None = None, replace: bool = False) -> None:
+    """Write one text line per row at ``path``.
 
     ``line`` is the expression to render; by default the single column.
+    ``replace`` replaces earlier output at ``path``; otherwise an existing
+    path is an error.
     """
     expr = F.col(line) if isinstance(line, str) else line
     out = df if expr is None else df.select(expr.alias("value"))
-    out.write.mode("overwrite").text(path)
+    out.write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet at ``path`` and return a reader of it.
 
     Jobs that both write an output and return their result use this so the
     heavy plan runs once; the text outputs are then rendered from the stored
     result.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
