@@ -10,7 +10,8 @@ All three run Arrow-batched pandas code inside tasks, never per row:
   aggregate. Each task first folds its rows into one accumulator per key
   (the partial phase); only those accumulators are shuffled and merged, so a
   key holding a large share of the rows sends one row per task, not all
-  its rows. ``applyInPandas`` alone has no partial phase.
+  its rows. (A grouped ``applyInPandas`` has no partial phase and calls
+  Python once per key.)
 """
 
 from __future__ import annotations
@@ -19,9 +20,16 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import tessera
+
+# Ship this package's functions to Python workers by value, so user
+# functions built on it run even where the package is not installed.
+cloudpickle.register_pickle_by_value(tessera)
+
 
 def map_column(fn: Callable[..., pd.Series], return_type: str, *cols: str | Column, args: tuple = ()) -> Column:
     """Column computed by ``fn(series..., *args)`` on Arrow batches."""
@@ -72,19 +80,43 @@ def _partials(df: DataFrame, keys: list[str], combiner: PandasCombiner, key_sche
     return df.mapInPandas(run, schema)
 
 
+def _finish(combiner: PandasCombiner, accs: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    merged = combiner.merge(accs, keys)
+    out = combiner.extract(merged)
+    for i, k in enumerate(keys):
+        out.insert(i, k, merged[k].values)
+    return out
+
+
 def combine_per_key(df: DataFrame, keys: Sequence[str], combiner: PandasCombiner) -> DataFrame:
-    """One output row per key (NULL keys form one group); no rows for empty input."""
+    """One output row per key (NULL keys form one group); no rows for empty input.
+
+    Partial accumulators (at most one per key and task) are hash-distributed
+    and sorted by key; a second vectorised pass merges them batch by batch,
+    carrying only the last key's rows into the next batch, so Python is
+    called per batch, not per key, and memory stays bounded.
+    """
     keys = list(keys)
     key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
     partial = _partials(df, keys, combiner, key_schema)
 
-    def final(accs: pd.DataFrame) -> pd.DataFrame:
-        merged = combiner.merge(accs, keys)
-        out = combiner.extract(merged)
-        for k in keys:
-            out.insert(keys.index(k), k, merged[k].values)
-        return out
-    return partial.groupBy(*keys).applyInPandas(final, f"{key_schema}, {combiner.output_schema}")
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if not len(batch):
+                continue
+            group = batch.groupby(keys, dropna=False, sort=False).ngroup()
+            last = (group == group.iloc[-1]).to_numpy()
+            carry = batch[last]
+            if (~last).any():
+                yield _finish(combiner, batch[~last], keys)
+        if carry is not None and len(carry):
+            yield _finish(combiner, carry, keys)
+
+    ordered = partial.repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInPandas(final, f"{key_schema}, {combiner.output_schema}")
 
 
 def combine_globally(df: DataFrame, combiner: PandasCombiner) -> DataFrame:

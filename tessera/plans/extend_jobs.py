@@ -27,7 +27,7 @@ def _non_empty(lines: pd.Series, minimum: int) -> pd.Series:
 def udf_map_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Line lengths computed by a Python function, keeping lines a Python
     predicate accepts (at least one character)."""
-    lines = read_table(spark, folder, "book_lines")
+    lines = read_table(spark, folder, "book_lines", spread=True)
     kept = X.filter_rows(lines, _non_empty, "line", args=(1,))
     return kept.select("line_id", X.map_column(_length, "int", "line").alias("length"))
 
@@ -51,7 +51,7 @@ def route_batch(batch: pd.DataFrame, bound: int = 5, prefix: str = "O") -> pd.Da
 
 def udtf_flat_map(spark: SparkSession, folder: str) -> DataFrame:
     """Word routing written as a Python flat-map emitting tagged rows."""
-    lines = read_table(spark, folder, "book_lines").select("line")
+    lines = read_table(spark, folder, "book_lines", spread=True).select("line")
     return X.flat_map(lines, route_batch, "tag string, word string")
 
 

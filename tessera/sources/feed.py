@@ -146,3 +146,39 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
     good_files = verdict.where(F.col("_any_bad") == 0).select("feed_file")
     rows = parsed.where(~F.col("skip")).join(good_files, "feed_file", "left_semi")
     return rows.select(*[F.col(n).cast(t).alias(n) for n, t in _TYPES.items()])
+
+
+def _numbered_lines(raw: DataFrame) -> DataFrame:
+    """``feed_file, line_no, line`` from whole-file rows ``feed_file, value``.
+
+    A final newline ends the last line rather than starting an empty one; a
+    carriage return before a newline stays in the line (the CSV rules
+    remove it).
+    """
+    parts = F.split(F.col("value"), "\n", -1)
+    parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    exploded = raw.select("feed_file", F.posexplode(parts).alias("_pos", "line"))
+    return exploded.select("feed_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def read_delivered_files(spark, path: str) -> DataFrame:
+    """Lines of the delivered files under ``path``, numbered per file.
+
+    Each file is read whole (one task per file, as a delivery is the unit
+    of acceptance), then split into numbered lines.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    return _numbered_lines(raw.select(F.input_file_name().alias("feed_file"), "value"))
+
+
+def delivered_files_stream(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files landing in the watched folder ``path`` as numbered lines.
+
+    The checkpoint of a query over this stream records which files were
+    read, so each landed file is processed once across restarts.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.text(path, wholetext=True)
+    return _numbered_lines(raw.select(F.input_file_name().alias("feed_file"), "value"))

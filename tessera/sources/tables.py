@@ -237,7 +237,7 @@ def first_arrivals(df: DataFrame, id_col: str, order_cols: Sequence[str]) -> Dat
 
 
 def idempotent_append(spark: SparkSession, name: str, df: DataFrame, id_col: str,
-                      order_cols: Sequence[str], ingest_ts: Column | None = None) -> int | None:
+                      order_cols: Sequence[str], ingest_ts: Column | None = None) -> None:
     """Append rows whose id is not yet in the table; re-sent ids add nothing.
 
     Within the incoming rows the first arrival per id (by ``order_cols``)
@@ -248,10 +248,9 @@ def idempotent_append(spark: SparkSession, name: str, df: DataFrame, id_col: str
     if df.where(F.col(id_col).isNull()).limit(1).count() > 0:
         raise ValueError(f"idempotent_append needs a non-NULL {id_col} in every row")
     incoming = first_arrivals(df, id_col, order_cols)
-    stored_ids = spark.table(name).select(id_col).distinct()
+    stored_ids = spark.table(name).select(id_col)
     new_rows = incoming.join(stored_ids, on=id_col, how="left_anti")
     insert_rows(spark, name, new_rows, ingest_ts=ingest_ts)
-    return None
 
 
 def sql_insert(spark: SparkSession, name: str, df: DataFrame) -> None:

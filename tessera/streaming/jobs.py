@@ -88,15 +88,19 @@ FROM ({PEOPLE_IDEMPOTENT_APPEND_SQL})
 
 
 def feed_load_stream(spark: SparkSession, folder: str, ws: Workspace,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Load delivered weather files as they arrive, each file once.
 
     A micro-batch takes the distinct lines of its files, drops files loaded
     by earlier batches (the file log), validates the rest with the batch
     rules, and writes accepted rows, the report and the file log under its
     own batch id. Assumes a delivered file arrives within one micro-batch.
+    ``lines`` may be any stream of ``feed_file, line_no, line`` rows, such
+    as :func:`tessera.sources.feed.delivered_files_stream` over a landing
+    folder; by default the stored ``weather_feed`` table is streamed.
     """
-    lines = table_stream(spark, folder, "weather_feed", max_files_per_trigger)
+    if lines is None:
+        lines = table_stream(spark, folder, "weather_feed", max_files_per_trigger)
     loaded, log, report = ws.path("loaded"), ws.path("file_log"), ws.path("report")
 
     def sink(batch: DataFrame, batch_id: int) -> None:

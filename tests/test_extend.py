@@ -44,7 +44,9 @@ def test_combiner_independent_of_partitioning(spark, sf001):
 def test_combiner_has_partial_phase(spark, sf001):
     marks = spark.read.parquet(f"{sf001}/student_marks.parquet")
     plan = X.combine_per_key(marks, ["name"], X.PandasMean("mark"))._jdf.queryExecution().executedPlan().toString()
-    assert plan.index("Exchange") < plan.index("MapInPandas")  # printed top-down: partial runs below the shuffle
+    # Printed top-down: the partial pass sits below the shuffle, the merge above it.
+    exchange = plan.index("Exchange")
+    assert plan.find("MapInPandas", exchange) > exchange and plan.index("MapInPandas") < exchange
 
 
 def test_global_combiner_on_empty_input(spark):
