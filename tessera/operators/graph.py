@@ -21,27 +21,36 @@ from pyspark.sql import functions as F
 from ..session import reliable_checkpoint
 
 
+def _propagate(labels: DataFrame, edges: DataFrame, node: str, link: str, label: str) -> DataFrame:
+    """One step: labels through the links, then each label replaced by its own label."""
+    via_link = edges.join(labels, node).groupBy(link).agg(F.min(label).alias("_via"))
+    offered = edges.join(via_link, link).groupBy(node).agg(F.min("_via").alias("_offer"))
+    stepped = labels.join(offered, node, "left").select(
+        node, F.least(F.col(label), F.coalesce("_offer", F.col(label))).alias(label))
+    parent = stepped.select(F.col(node).alias("_p"), F.col(label).alias("_pl"))
+    return stepped.join(parent, stepped[label] == parent["_p"], "left").select(
+        node, F.least(F.col(label), F.coalesce("_pl", F.col(label))).alias(label))
+
+
 def bipartite_components(nodes: DataFrame, edges: DataFrame, node: str = "name", link: str = "key",
-                         label: str = "cluster", max_rounds: int = 200) -> DataFrame:
+                         label: str = "cluster", max_rounds: int = 200, steps_per_round: int = 2) -> DataFrame:
     """``node, label`` for every row of ``nodes`` (one column, distinct values).
 
-    ``edges`` holds ``node, link`` pairs; repeated pairs are ignored.
+    ``edges`` holds ``node, link`` pairs; repeated pairs are ignored. Each
+    round runs ``steps_per_round`` propagation steps before it checkpoints
+    and checks for changes.
     """
     edges = edges.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
     edges = reliable_checkpoint(edges)
     labels = reliable_checkpoint(nodes.select(node, F.col(node).alias(label)))
     for _ in range(max_rounds):
-        via_link = edges.join(labels, node).groupBy(link).agg(F.min(label).alias("_via"))
-        offered = edges.join(via_link, link).groupBy(node).agg(F.min("_via").alias("_offer"))
-        stepped = labels.join(offered, node, "left").select(
-            node, F.least(F.col(label), F.coalesce("_offer", F.col(label))).alias(label))
-        parent = stepped.select(F.col(node).alias("_p"), F.col(label).alias("_pl"))
-        jumped = stepped.join(parent, stepped[label] == parent["_p"], "left").select(
-            node, F.least(F.col(label), F.coalesce("_pl", F.col(label))).alias(label))
-        jumped = reliable_checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed(label, "_old"), node) \
+        step = labels
+        for _ in range(steps_per_round):
+            step = _propagate(step, edges, node, link, label)
+        step = reliable_checkpoint(step)
+        changed = step.join(labels.withColumnRenamed(label, "_old"), node) \
             .where(F.col(label) != F.col("_old")).limit(1).count()
-        labels = jumped
+        labels = step
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
