@@ -45,3 +45,21 @@ def test_clusters_cover_every_station(spark, sf001):
     out = M.station_climate_clusters(spark, sf001)
     stations = spark.read.parquet(f"{sf001}/weather_daily.parquet").select("station_number").distinct().count()
     assert out.count() == stations and out.select("cluster").distinct().count() > 1
+
+
+def test_clusters_tighter_than_random(spark, sf001):
+    import numpy as np
+
+    w = spark.read.parquet(f"{sf001}/weather_daily.parquet")
+    profiles = L.monthly_profiles(w).toPandas().set_index("station_number")
+    x = profiles.fillna(profiles.mean()).fillna(0.0)
+    x = (x - x.mean()) / x.std(ddof=0).replace(0, 1)
+    labels = {r["station_number"]: r["cluster"] for r in L.climate_clusters(w, k=5).collect()}
+    assign = np.array([labels[s] for s in x.index])
+
+    def spread(a):
+        return sum(((x[a == c] - x[a == c].mean()) ** 2).to_numpy().sum() for c in np.unique(a))
+
+    rng = np.random.default_rng(5)
+    random_spreads = [spread(rng.permutation(assign)) for _ in range(20)]
+    assert spread(assign) < 0.8 * min(random_spreads)
