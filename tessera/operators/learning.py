@@ -29,12 +29,12 @@ def _season(df: DataFrame) -> DataFrame:
     return df.withColumns({"month_sin": F.sin(angle), "month_cos": F.cos(angle)})
 
 
-RAIN_FEATURES = ["max_temperature", "min_temperature", "spread", "month_sin", "month_cos", "day"]
+RAIN_FEATURES = ["max_temperature", "min_temperature", "spread", "month_sin", "month_cos", "day_of_month"]
 
 
 def rain_features(df: DataFrame) -> DataFrame:
     return _season(df).withColumn("spread", F.col("max_temperature") - F.col("min_temperature")) \
-        .withColumn("day", F.col("day").cast("double"))
+        .withColumn("day_of_month", F.col("day").cast("double"))
 
 
 def fit_rain_model(train: DataFrame) -> PipelineModel:
