@@ -41,8 +41,18 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, node: str = "name",
     and checks for changes.
     """
     edges = edges.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
-    edges = reliable_checkpoint(edges)
-    labels = reliable_checkpoint(nodes.select(node, F.col(node).alias(label)))
+    # A link shared by fewer than two nodes joins nothing: only shared links
+    # (and the nodes on them) take part in the iterations.
+    shared = edges.groupBy(link).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(link)
+    edges = reliable_checkpoint(edges.join(shared, link, "left_semi"))
+    linked = edges.select(node).distinct()
+    labels = reliable_checkpoint(linked.select(node, F.col(node).alias(label)))
+    found = _iterate(labels, edges, node, link, label, max_rounds, steps_per_round)
+    return nodes.select(node).join(found, node, "left").select(node, F.coalesce(F.col(label), F.col(node)).alias(label))
+
+
+def _iterate(labels: DataFrame, edges: DataFrame, node: str, link: str, label: str, max_rounds: int,
+             steps_per_round: int) -> DataFrame:
     for _ in range(max_rounds):
         step = labels
         for _ in range(steps_per_round):

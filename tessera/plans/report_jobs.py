@@ -65,3 +65,61 @@ FROM (SELECT unnest(list_distinct(list_filter(list_transform(string_split(tags,
         lambda p: length(p) > 0))) AS tag, created_at FROM questions)
 GROUP BY 1, 2
 """
+
+
+def weather_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: first and last year, readings, distinct real calendar days
+    with a reading, and readings whose date does not exist.
+
+    Days are de-duplicated per station in a first partial aggregation, so a
+    station holding a large share of the rows is combined map-side.
+    """
+    from ..operators.weather import is_valid_date
+
+    w = read_table(spark, folder, "weather_daily").withColumn("_valid", is_valid_date())
+    per_day = w.groupBy("station_number", "year", "month", "day", "_valid").agg(F.count(F.lit(1)).alias("_n"))
+    return per_day.groupBy("station_number").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.sum("_n").cast("bigint").alias("n_readings"),
+        F.count(F.when(F.col("_valid"), True)).alias("n_days"),
+        F.coalesce(F.sum(F.when(~F.col("_valid"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_invalid"),
+    )
+
+
+_VALID_DATE_SQL = """coalesce(month BETWEEN 1 AND 12 AND day >= 1 AND day <= CASE
+  WHEN month = 2 THEN CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 29 ELSE 28 END
+  WHEN month IN (4, 6, 9, 11) THEN 30 ELSE 31 END, false)"""
+
+WEATHER_STATION_COVERAGE_SQL = f"""
+SELECT station_number, min(year) AS first_year, max(year) AS last_year, count(*) AS n_readings,
+       count(DISTINCT (year, month, day)) FILTER (WHERE {_VALID_DATE_SQL}) AS n_days,
+       count(*) FILTER (WHERE NOT {_VALID_DATE_SQL}) AS n_invalid
+FROM weather_daily GROUP BY station_number
+"""
+
+
+def people_batch_resend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per insert batch: rows, rows whose row id had already arrived in an
+    earlier request (a re-send), and when the batch arrived.
+
+    The first arrival of each id is a partial ``min`` over (received_at,
+    batch_id); rows are compared with it after one join on the id.
+    """
+    rows = read_table(spark, folder, "person_rows")
+    first = rows.groupBy("row_id").agg(F.min(F.struct("received_at", "batch_id")).alias("_first"))
+    arrival = F.struct("received_at", "batch_id")
+    flagged = rows.join(first, "row_id").withColumn("_resent", arrival > F.col("_first"))
+    return flagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("_resent"), True)).alias("n_resent"),
+        F.min("received_at").alias("first_received_at"),
+    )
+
+
+PEOPLE_BATCH_RESEND_REPORT_SQL = """
+WITH f AS (SELECT row_id, min((received_at, batch_id)) AS first FROM person_rows GROUP BY row_id)
+SELECT batch_id, count(*) AS n_rows, count(*) FILTER (WHERE (p.received_at, p.batch_id) > f.first) AS n_resent,
+       min(received_at) AS first_received_at
+FROM person_rows p JOIN f USING (row_id) GROUP BY batch_id
+"""
