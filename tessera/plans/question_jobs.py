@@ -17,12 +17,13 @@ def _questions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "questions")
 
 
-def run_sql(spark: SparkSession, query: str, params: dict | None = None, **frames: DataFrame) -> DataFrame:
-    """Run SQL with named parameters (``:name``) bound as typed values.
+def run_sql(spark: SparkSession, query: str, params: dict | list | None = None, **frames: DataFrame) -> DataFrame:
+    """Run SQL with parameters bound as typed values: a dict for named
+    markers (``:name``) or a list for positional ones (``?``).
 
     ``frames`` are DataFrames referenced in the text as ``{name}``.
     """
-    return spark.sql(query, args=params or {}, **frames)
+    return spark.sql(query, args=params if params is not None else {}, **frames)
 
 
 # Most viewed question whose tags contain :tag, as a page address.

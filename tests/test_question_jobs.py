@@ -62,3 +62,10 @@ def test_parameters_are_values(spark, tmp_path):
     assert M.questions_param_query(spark, folder, "a%", 0).count() == 0
     assert M.questions_param_query(spark, folder, "' OR '1'='1", 0).count() == 0
     assert sorted(r["id"] for r in M.questions_param_query(spark, folder, "b", 5).collect()) == [1, 2]
+
+
+def test_positional_parameters(spark, tmp_path):
+    folder = _small(spark, tmp_path)
+    df = M.run_sql(spark, "SELECT id FROM {q} WHERE contains(tags, ?) AND view_count >= ?", ["b", 5],
+                   q=spark.read.parquet(f"{folder}/questions.parquet"))
+    assert sorted(r["id"] for r in df.collect()) == [1, 2]
