@@ -141,3 +141,9 @@ def test_clustered_files_are_sorted(spark, sf001):
         keys = [(-10**9 if a != a or a is None else a, "" if d is None else str(d))
                 for a, d in zip(t["age"], t["dob"])]
         assert keys == sorted(keys)
+
+
+def test_zone_filter_prunes_partitions(spark, hourly):
+    df = read_hourly(spark, hourly, zone_filter=ZoneFilter(mode="zone", exact="2024-01-15T11:00:00"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "_pt_hour" in plan.split("PartitionFilters")[1][:400]
