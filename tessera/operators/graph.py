@@ -22,11 +22,13 @@ from ..session import reliable_checkpoint
 
 
 def _propagate(labels: DataFrame, edges: DataFrame, node: str, link: str, label: str) -> DataFrame:
-    """One step: labels through the links, then each label replaced by its own label."""
+    """One step: labels through the links, then each label replaced by its own label.
+
+    Every node taking part has at least one link, and the minimum offered
+    through its links includes its own label, so the offer is the new label.
+    """
     via_link = edges.join(labels, node).groupBy(link).agg(F.min(label).alias("_via"))
-    offered = edges.join(via_link, link).groupBy(node).agg(F.min("_via").alias("_offer"))
-    stepped = labels.join(offered, node, "left").select(
-        node, F.least(F.col(label), F.coalesce("_offer", F.col(label))).alias(label))
+    stepped = edges.join(via_link, link).groupBy(node).agg(F.min("_via").alias(label))
     parent = stepped.select(F.col(node).alias("_p"), F.col(label).alias("_pl"))
     return stepped.join(parent, stepped[label] == parent["_p"], "left").select(
         node, F.least(F.col(label), F.coalesce("_pl", F.col(label))).alias(label))
