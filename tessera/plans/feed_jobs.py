@@ -23,7 +23,7 @@ def load_feed(spark: SparkSession, lines: DataFrame, target: str, report_path: s
 
     ``report_path`` must not exist yet. The lines are parsed once and
     stored next to the report; the report
-    (every file with its verdict, rejected files by path) is written from
+    (every file with its acceptance, rejected files by path) is written from
     them, then the target table is created with the declared weather schema
     if absent and only rows of accepted files are appended.
     """

@@ -5,7 +5,7 @@ Every check is a column expression: JSON lines are parsed into Spark's
 ``VARIANT`` type so each field's JSON type (integer, number, string,
 boolean, null) can be tested without a Python parser, and CSV lines are
 split and matched against anchored patterns. A file is rejected when any
-of its lines is bad; the per-file verdict is a small aggregate joined back
+of its lines is bad; the per-file acceptance is a small aggregate joined back
 to the lines, so no file is ever gathered into one task.
 """
 
@@ -130,7 +130,7 @@ _TYPES = {**{n: "bigint" for n in INTEGER_FIELDS}, **{n: "double" for n in NUMBE
 
 
 def file_report(parsed: DataFrame) -> DataFrame:
-    """Per file: format, lines, bad lines, first bad line number and the verdict."""
+    """Per file: format, lines, bad lines, first bad line number and acceptance."""
     bad = F.col("bad")
     return parsed.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -142,8 +142,8 @@ def file_report(parsed: DataFrame) -> DataFrame:
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows of the files without a bad line, repeated rows included."""
-    verdict = parsed.groupBy("feed_file").agg(F.max(F.col("bad").cast("int")).alias("_any_bad"))
-    good_files = verdict.where(F.col("_any_bad") == 0).select("feed_file")
+    per_file = parsed.groupBy("feed_file").agg(F.max(F.col("bad").cast("int")).alias("_any_bad"))
+    good_files = per_file.where(F.col("_any_bad") == 0).select("feed_file")
     rows = parsed.where(~F.col("skip")).join(good_files, "feed_file", "left_semi")
     return rows.select(*[F.col(n).cast(t).alias(n) for n, t in _TYPES.items()])
 
