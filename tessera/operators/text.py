@@ -158,6 +158,21 @@ def top_words(lines: DataFrame, k: int = 100, text_col: str = "line") -> DataFra
     return counts.orderBy(F.desc("n"), F.asc("word")).limit(k).select("word", F.col("n").alias("n_est"))
 
 
+def bigram_counts(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """``first, second, n``: adjacent lower-cased word pairs within a line.
+
+    A line of k tokens gives k-1 pairs (never all pairs); the count is a
+    partial aggregate, so frequent pairs combine map-side.
+    """
+    words = F.transform(word_tokens(text_col), lambda t: lower_full(t))
+    n = F.size(words)
+    pairs = F.arrays_zip(F.slice(words, 1, F.greatest(n - 1, F.lit(0))),
+                         F.slice(words, 2, F.greatest(n - 1, F.lit(0))))
+    exploded = lines.select(F.explode(pairs).alias("_p"))
+    cols = exploded.select(F.col("_p").getField("0").alias("first"), F.col("_p").getField("1").alias("second"))
+    return cols.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+
+
 def dedup_lines(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
     """One row per line id; copies of a delivered line are equal rows."""
     return lines.dropDuplicates([id_col])

@@ -220,6 +220,20 @@ GROUP BY file_path
 """
 
 
+def word_bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of adjacent lower-cased word pairs within a line."""
+    return T.bigram_counts(_lines(spark, folder))
+
+
+WORD_BIGRAM_COUNTS_SQL = f"""
+SELECT t[i] AS first, t[i + 1] AS second, count(*) AS n
+FROM (SELECT list_transform(regexp_extract_all(line, '[\\p{{L}}\\p{{N}}_]+'),
+                            lambda x: {_LOWER_SQL.format(x='x')}) AS t FROM book_lines),
+     LATERAL (SELECT unnest(range(1, len(t))) AS i)
+GROUP BY 1, 2
+"""
+
+
 def book_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line id, stored as a table and read back from it."""
     ws = new_workspace(spark, "book_lines_dedup")

@@ -19,6 +19,7 @@ SQL_JOBS = [
     "lower_word_count", "case_word_count", "char_count_as_written", "short_words", "word_routing",
     "line_lengths", "non_empty_lines", "tokenize_lines", "file_line_stats", "word_count_per_file",
     "top_words_per_file", "word_document_frequency", "book_lines_dedup", "approx_distinct_words_per_file",
+    "word_bigram_counts",
 ]
 
 
@@ -67,6 +68,12 @@ def test_token_edge_cases(spark):
     assert (stats["n_lines"], stats["n_empty"], stats["n_blank"]) == (4, 1, 1)
 
 
+def test_bigrams_small(spark):
+    lines = _lines(spark, ["The cat, the CAT", "one", "", "A b a b"])
+    got = {(r["first"], r["second"]): r["n"] for r in T.bigram_counts(lines).collect()}
+    assert got == {("the", "cat"): 2, ("cat", "the"): 1, ("a", "b"): 2, ("b", "a"): 1}
+
+
 def test_routing_overlaps(spark):
     words = spark.createDataFrame([("orange",), ("Oak",), ("pear",)], "word string")
     got = Counter((r["tag"], r["word"]) for r in T.route_words(words, 5, "o").collect())
