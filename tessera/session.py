@@ -88,6 +88,13 @@ def new_workspace(spark: SparkSession, job: str) -> Workspace:
     return Workspace(root=f"{shared_root(spark)}/runs/{job}-{run}", prefix=f"{job}_{run}")
 
 
+def register_tables(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Expose ``{folder}/{name}.parquet`` as temporary views named ``name``,
+    so the tables can be queried with ``spark.sql`` by name."""
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False):
     """Read one input table stored as ``{folder}/{name}.parquet``.
 

@@ -69,3 +69,13 @@ def test_positional_parameters(spark, tmp_path):
     df = M.run_sql(spark, "SELECT id FROM {q} WHERE contains(tags, ?) AND view_count >= ?", ["b", 5],
                    q=spark.read.parquet(f"{folder}/questions.parquet"))
     assert sorted(r["id"] for r in df.collect()) == [1, 2]
+
+
+def test_registered_views(spark, tmp_path):
+    from tessera.session import register_tables
+
+    folder = _small(spark, tmp_path)
+    register_tables(spark, folder, ["questions"])
+    df = M.run_sql(spark, "SELECT id FROM questions WHERE contains(tags, :tag) AND view_count >= :v",
+                   {"tag": "b", "v": 5})
+    assert sorted(r["id"] for r in df.collect()) == [1, 2]
