@@ -45,8 +45,15 @@ def write_parts(df: DataFrame, path: str, part_col: str = "part", fmt: str = "pa
     routed.write.mode("overwrite" if replace else "errorifexists").partitionBy("route").format(fmt).save(path)
 
 
-def read_parts(spark, path: str, part_col: str = "part") -> DataFrame:
-    """Read :func:`write_parts` output back with ``part`` (NULL for quarantine)."""
-    df = spark.read.option("basePath", path).parquet(path)
+def read_parts(spark, path: str, schema, part_col: str = "part") -> DataFrame:
+    """Read :func:`write_parts` output back with ``part`` (NULL for quarantine).
+
+    ``schema`` is the schema of the rows written (``part`` included); it is
+    given explicitly so an output without any part still reads as empty.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    fields = [f for f in schema.fields if f.name != part_col] + [StructField("route", StringType())]
+    df = spark.read.schema(StructType(fields)).option("basePath", path).parquet(path)
     route = F.col("route").cast("string")
     return df.withColumn(part_col, F.when(route != QUARANTINE, route.cast("int"))).drop("route")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from ..functions.text import code_point_length, lower_full, python_tuple_literal, word_tokens
 from ..operators import keyed as K
 from ..operators import text as T
-from ..operators.routing import assign_parts, write_parts
+from ..operators.routing import assign_parts, read_parts, write_parts
 from ..session import new_workspace, read_table
 from ..sources import tables as TB
-from ..sources.text import write_lines
+from ..sources.text import read_tagged_lines, write_lines
 from . import feed_jobs, question_jobs
 from .contact_jobs import cogroup_contacts
 from .marks_jobs import SUBJECTS
@@ -61,7 +61,7 @@ def dataflow_run(spark: SparkSession, folder: str, bound: int = 5, prefix: str =
     text("short_words", tokens.where(code_point_length("word").between(lower, upper)), "word")
     routed = T.route_words(tokens, bound, prefix)
     routed.write.mode("overwrite").partitionBy("tag").text(ws.path("routed"))
-    out["routed"] = (ws.path("routed"), spark.read.text(ws.path("routed")))
+    out["routed"] = (ws.path("routed"), read_tagged_lines(spark, ws.path("routed")))
     case_counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     text("case_word_count", case_counts, T.format_pair("word", "n"))
     text("line_lengths", T.line_lengths(lines, keep=["line_id"]), F.col("length").cast("string"))
@@ -77,8 +77,9 @@ def dataflow_run(spark: SparkSession, folder: str, bound: int = 5, prefix: str =
                          read_table(spark, folder, "makeup_marks").select("name", "subject", "mark")])
     text("marks_union", union, python_tuple_literal((F.col("name"), True), (F.col("subject"), True),
                                                     (F.col("mark"), False)))
-    write_parts(assign_parts(marks, "subject", SUBJECTS, strict=False), ws.path("subject_parts"))
-    out["subject_parts"] = (ws.path("subject_parts"), spark.read.parquet(ws.path("subject_parts")))
+    parts = assign_parts(marks, "subject", SUBJECTS, strict=False)
+    write_parts(parts, ws.path("subject_parts"))
+    out["subject_parts"] = (ws.path("subject_parts"), read_parts(spark, ws.path("subject_parts"), parts.schema))
     return _report(spark, out)
 
 

@@ -73,7 +73,7 @@ def marks_subject_split(spark: SparkSession, folder: str) -> DataFrame:
     ws = new_workspace(spark, "marks_subject_split")
     parts = assign_parts(_marks(spark, folder), "subject", SUBJECTS, strict=True)
     write_parts(parts, ws.path("parts"))
-    return read_parts(spark, ws.path("parts")).select("name", "subject", "mark", "part")
+    return read_parts(spark, ws.path("parts"), parts.schema).select("name", "subject", "mark", "part")
 
 
 MARKS_SUBJECT_SPLIT_SQL = f"""
@@ -86,7 +86,7 @@ def makeup_marks_split_quarantine(spark: SparkSession, folder: str) -> DataFrame
     ws = new_workspace(spark, "makeup_split")
     parts = assign_parts(_makeup(spark, folder), "subject", SUBJECTS, strict=False)
     write_parts(parts, ws.path("parts"))
-    return read_parts(spark, ws.path("parts")).select("name", "subject", "mark", "part")
+    return read_parts(spark, ws.path("parts"), parts.schema).select("name", "subject", "mark", "part")
 
 
 MAKEUP_MARKS_SPLIT_QUARANTINE_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import text as T
 from ..session import new_workspace, read_table
 from ..sources.tables import save_table
-from ..sources.text import materialize, write_lines
+from ..sources.text import materialize, read_tagged_lines, write_lines
 
 # DuckDB spelling of the tokens and of the full lower-case mapping: DuckDB's
 # lower() maps a capital dotted I to a plain i and has no final-sigma rule,
@@ -105,8 +105,8 @@ def word_routing(spark: SparkSession, folder: str, bound: int = 5, prefix: str =
     words = T.tokenize(_lines(spark, folder), token_col="word")
     routed = T.route_words(words, bound, prefix)
     routed.write.mode("overwrite").partitionBy("tag").text(ws.path("text"))
-    back = spark.read.text(ws.path("text"))
-    return back.select(F.col("tag").cast("string").alias("tag"), F.col("value").alias("word"))
+    back = read_tagged_lines(spark, ws.path("text"))
+    return back.select("tag", F.col("value").alias("word"))
 
 
 WORD_ROUTING_SQL = f"""

@@ -93,8 +93,8 @@ def weather_invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
     tagged = _weather(spark, folder).withColumn("date", W.reading_date()) \
         .withColumn("valid", W.is_valid_date())
     tagged.write.mode("overwrite").partitionBy("valid").parquet(ws.path("checked"))
-    checked = spark.read.parquet(ws.path("checked"))
-    is_valid = F.col("valid").cast("string") == "true"  # partition values are read back as text or boolean
+    checked = spark.read.schema(tagged.schema).parquet(ws.path("checked"))
+    is_valid = F.col("valid")
     checked.where(is_valid).drop("valid").write.mode("overwrite").parquet(ws.path("clean"))
     quarantine = checked.where(~is_valid).drop("date", "valid")
     return quarantine.select(*[f.name for f in WEATHER_WITH_ADDRESS_SCHEMA.fields])

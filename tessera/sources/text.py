@@ -32,6 +32,18 @@ def write_lines(df: DataFrame, path: str, line: str | Column | None = None, repl
     out.write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
+def read_tagged_lines(spark: SparkSession, path: str, tag_col: str = "tag") -> DataFrame:
+    """Read text written with ``partitionBy(tag_col)``: ``value`` and ``tag_col``.
+
+    An output without any rows has no tag folders; it reads as empty with
+    the same two columns.
+    """
+    df = spark.read.text(path)
+    if tag_col not in df.columns:
+        df = df.withColumn(tag_col, F.lit(None).cast("string"))
+    return df.select("value", F.col(tag_col).cast("string").alias(tag_col))
+
+
 def materialize(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet at ``path`` and return a reader of it.
 

@@ -59,8 +59,21 @@ def run_available(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame,
     return query
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a batch-keyed log; a log no batch has written yet reads as empty."""
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    full = StructType([*[f for f in schema.fields if f.name != BATCH_COLUMN], StructField(BATCH_COLUMN, LongType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], full)
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str], schema) -> DataFrame:
     """The newest value of each key over all batch partitions of an update log."""
-    log = spark.read.parquet(path)
+    log = read_log(spark, path, schema)
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN))
     return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col("_v")[v].alias(v) for v in values])

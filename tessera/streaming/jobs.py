@@ -13,7 +13,7 @@ from ..plans.weather_jobs import WEATHER_SCHEMA
 from ..session import Workspace, new_workspace
 from ..sources import feed as FD
 from ..sources import tables as TB
-from .common import BATCH_COLUMN, latest_per_key, run_available, table_stream, write_batch_partition
+from .common import BATCH_COLUMN, latest_per_key, read_log, run_available, table_stream, write_batch_partition
 
 
 def word_count_stream(spark: SparkSession, folder: str, ws: Workspace,
@@ -28,7 +28,7 @@ def word_count_stream(spark: SparkSession, folder: str, ws: Workspace,
     counts = T.word_count(lines, lower=True)
     updates = ws.path("updates")
     run_available(counts, ws.path("checkpoint"), lambda df, b: write_batch_partition(df, b, updates))
-    return latest_per_key(spark, updates, ["word"], ["n"])
+    return latest_per_key(spark, updates, ["word"], ["n"], counts.schema)
 
 
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def marks_mean_stream(spark: SparkSession, folder: str, ws: Workspace,
     sums = marks.groupBy("name").agg(*K.MeanCombiner("mark").accumulators())
     updates = ws.path("updates")
     run_available(sums, ws.path("checkpoint"), lambda df, b: write_batch_partition(df, b, updates))
-    latest = latest_per_key(spark, updates, ["name"], ["_sum", "_count"])
+    latest = latest_per_key(spark, updates, ["name"], ["_sum", "_count"], sums.schema)
     return latest.select("name", K.MeanCombiner.extract().alias("mean_mark"))
 
 
@@ -121,7 +121,7 @@ def feed_load_stream(spark: SparkSession, folder: str, ws: Workspace,
             parsed.unpersist()
 
     run_available(lines, ws.path("checkpoint"), sink, output_mode="append")
-    return spark.read.parquet(loaded).drop(BATCH_COLUMN)
+    return read_log(spark, loaded, WEATHER_SCHEMA).drop(BATCH_COLUMN)
 
 
 def weather_feed_streaming_load(spark: SparkSession, folder: str) -> DataFrame:
