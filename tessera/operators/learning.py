@@ -39,6 +39,8 @@ def rain_features(df: DataFrame) -> DataFrame:
 
 def fit_rain_model(train: DataFrame) -> PipelineModel:
     """Logistic regression of ``rain`` on temperatures, their spread and the season."""
+    if train.isEmpty():
+        raise ValueError("no training rows: need readings with rain and both temperatures")
     stages = [VectorAssembler(inputCols=RAIN_FEATURES, outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)]
     rows = rain_features(train).withColumn("label", F.col("rain").cast("double"))
@@ -76,6 +78,14 @@ def impute_min_temperature(df: DataFrame) -> tuple[DataFrame, PipelineModel]:
     with_stats = _season(df.join(stats, ["station_number", "month"], "left"))
     train = with_stats.where(F.col("min_temperature").isNotNull() & F.col("max_temperature").isNotNull()
                              & F.col("month_spread").isNotNull())
+    if train.isEmpty():
+        # Nothing to learn from: only the station-month means (if any) can fill gaps.
+        missing = F.col("min_temperature").isNull()
+        guess = F.col("month_min")
+        out = with_stats.select(*[c for c in df.columns if c != "min_temperature"],
+                                F.when(missing, guess).otherwise(F.col("min_temperature")).alias("min_temperature"),
+                                (missing & guess.isNotNull()).alias("min_imputed"))
+        return out.select(*df.columns, "min_imputed"), None
     model = Pipeline(stages=[
         VectorAssembler(inputCols=IMPUTE_FEATURES, outputCol="features", handleInvalid="keep"),
         LinearRegression(featuresCol="features", labelCol="min_temperature", predictionCol="_pred"),
@@ -112,6 +122,8 @@ def climate_clusters(df: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     the centres iteratively (k-means|| start, Lloyd iterations).
     """
     profiles = monthly_profiles(df)
+    if profiles.isEmpty():
+        return profiles.select("station_number", F.lit(None).cast("int").alias("cluster")).limit(0)
     cols = [c for c in profiles.columns if c != "station_number"]
     filled = [f"{c}_f" for c in cols]
     stages = [

@@ -7,8 +7,8 @@ import pytest
 
 from tessera.__main__ import jobs
 
-# Jobs whose result is defined for empty input (the learning jobs need rows to fit).
-SKIP = {"rain_classifier", "min_temperature_imputation", "station_climate_clusters"}
+# The classifier needs labelled rows to learn from; it is checked separately below.
+SKIP = {"rain_classifier"}
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +30,8 @@ def test_job_on_empty_tables(spark, empty_folder, name):
         assert [tuple(r) for r in rows] == [(0.0,)]
     elif name not in ("table_row_count", "dataflow_run", "warehouse_run"):
         assert rows == []
+
+
+def test_classifier_refuses_empty_training(spark, empty_folder):
+    with pytest.raises(ValueError):
+        jobs()["rain_classifier"](spark, empty_folder)
