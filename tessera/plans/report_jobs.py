@@ -123,3 +123,39 @@ SELECT batch_id, count(*) AS n_rows, count(*) FILTER (WHERE (p.received_at, p.ba
        min(received_at) AS first_received_at
 FROM person_rows p JOIN f USING (row_id) GROUP BY batch_id
 """
+
+
+def weather_station_gap_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and year with readings: each calendar day without a valid reading.
+
+    The calendar is generated per station-year (one row per day, so it grows
+    with the stations and years in the data) and anti-joined on
+    (station, date) with the distinct valid reading dates.
+    """
+    from ..operators.weather import reading_date
+
+    w = read_table(spark, folder, "weather_daily").select("station_number", "year", reading_date().alias("date"))
+    seen = w.where(F.col("date").isNotNull()).select("station_number", "date").distinct()
+    years = w.where(F.col("year").between(1, 9999)).select("station_number", "year").distinct()
+    start = F.make_date(F.col("year").cast("int"), F.lit(1), F.lit(1))
+    end = F.make_date(F.col("year").cast("int"), F.lit(12), F.lit(31))
+    calendar = years.select("station_number", "year",
+                            F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias("date"))
+    return calendar.join(seen, ["station_number", "date"], "left_anti").select("station_number", "year", "date")
+
+
+WEATHER_STATION_GAP_DAYS_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT station_number, date FROM (
+    SELECT station_number,
+           CASE WHEN {_VALID_DATE_SQL} AND year BETWEEN 1 AND 9999 THEN make_date(year, month, day) END AS date
+    FROM weather_daily)
+  WHERE date IS NOT NULL),
+years AS (SELECT DISTINCT station_number, year FROM weather_daily WHERE year BETWEEN 1 AND 9999),
+calendar AS (
+  SELECT station_number, year, CAST(unnest(generate_series(make_date(year, 1, 1), make_date(year, 12, 31),
+                                                         INTERVAL 1 DAY)) AS DATE) AS date
+  FROM years)
+SELECT c.station_number, c.year, c.date FROM calendar c
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.station_number = c.station_number AND s.date = c.date)
+"""
