@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,10 @@ from pyspark.sql import types as T
 
 from .common import ROWS_AT_A_TIME, drop_ids, table, text_bytes
 
-WORD = re.compile(r"\w+")
+#: What separates words: ASCII but letters and digits, and the common signs beyond it.
+SEPARATORS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
+LONG_SIGN = re.compile(rb"\xe2\x80[\x80-\xbf]|\xe3\x80[\x80-\x91]")
+SHORT_SIGN = re.compile(rb"\xc2[\xa0-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf]")
 SHINGLE = 5
 #: Bits in which the fingerprints of a window and an item may differ.
 RADIUS = 11
@@ -37,6 +41,19 @@ RADIUS = 11
 PART_CHARS = 32_000_000
 
 
+def spaced(text: bytes) -> bytes:
+    """The text with every byte of a separator as a space."""
+    if not text.isascii():
+        text = SHORT_SIGN.sub(b"  ", LONG_SIGN.sub(b"   ", text))
+    return text.translate(SEPARATORS)
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text in lower case."""
+    lower = text.lower() if text.isascii() else text.decode("utf-8", "replace").lower().encode()
+    return spaced(lower).split()
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of unsigned integers."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
@@ -49,7 +66,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[object, str]], similarity: float):
         self.similarity = similarity
-        words = [WORD.findall(text.lower()) for _, text in items]
+        words = [words_of(text.encode()) for _, text in items]
         known = [i for i, w in enumerate(words) if len(w) >= SHINGLE]
         self.names = [items[i][0] for i in known]
         self.vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for i in known for w in words[i]), 1)}
@@ -60,6 +77,7 @@ class ItemIndex:
         self.signs[0] = 0
         self.shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(self.shingle_hashes, self.items)]))
         self.sizes = np.array([len(w) for w in self.items], np.int64)
+        self.distinct_sizes = np.unique(self.sizes)
         self.prints = self.fingerprints(np.concatenate([np.zeros(0, np.uint64), *self.items]).astype(np.int64),
                                         np.cumsum(self.sizes) - self.sizes, self.sizes)
         edges = np.linspace(0, 64, RADIUS + 2).astype(int)
@@ -70,10 +88,12 @@ class ItemIndex:
             self.blocks.append((low, high, keys[order], order))
 
     @staticmethod
-    def shingle_hashes(words: np.ndarray) -> np.ndarray:
-        total = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
-        for i in range(SHINGLE):
-            total = _mixed(total + words[i:len(total) + i])
+    def shingle_hashes(words: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+        """A hash of the shingle at each place, by default at all."""
+        places = np.arange(len(words) - SHINGLE + 1) if places is None else places
+        total = words[places]
+        for i in range(1, SHINGLE):
+            total = total * np.uint64(0x9E3779B97F4A7C15) + words[places + i]
         return total
 
     @staticmethod
@@ -102,20 +122,18 @@ class ItemIndex:
 
     def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and sizes of the item-sized windows that could reach the similarity."""
-        runs = np.convolve(words > 0, np.ones(SHINGLE, int), "valid") == SHINGLE
-        places = np.flatnonzero(runs)
-        if not len(places):
-            return places, places
-        hashes = np.zeros(len(places), np.uint64)
-        for i in range(SHINGLE):
-            hashes = _mixed(hashes + words[places + i])
+        known, room = words > 0, len(words) - SHINGLE + 1
+        places = np.flatnonzero(np.logical_and.reduce([known[i:i + room] for i in range(SHINGLE)]))
+        hashes = self.shingle_hashes(words, places)
         at = np.minimum(np.searchsorted(self.shingles, hashes), len(self.shingles) - 1)
         places = places[self.shingles[at] == hashes]
         starts, sizes = [places[:0]], [places[:0]]
-        for size in np.unique(self.sizes):
+        for size in self.distinct_sizes:
             inside = size - SHINGLE + 1
+            if self.similarity * inside > len(places):
+                break
             # A window that could pass starts less than its own length before a shared shingle.
-            begin = np.unique((places[:, None] - np.arange(inside)).ravel()) if len(places) else places
+            begin = np.unique((places[:, None] - np.arange(inside)).ravel())
             begin = begin[(begin >= 0) & (begin + size <= len(words))]
             held = np.searchsorted(places, begin + inside) - np.searchsorted(places, begin)
             begin = begin[held >= self.similarity * inside]
@@ -123,13 +141,12 @@ class ItemIndex:
             sizes.append(np.full(len(begin), size))
         return np.concatenate(starts), np.concatenate(sizes)
 
-    def leaks(self, text: str) -> Iterator[tuple[object, float, int, int]]:
+    def leaks(self, text: bytes) -> Iterator[tuple[object, float, int, int]]:
         """(item, similarity, start, end) for the best window of each item found."""
-        number = self.vocabulary.get
-        found = WORD.findall(text.lower())
+        found = words_of(text)
         if len(found) < SHINGLE or not self.items:
             return
-        words = np.fromiter((number(w, 0) for w in found), np.uint64, len(found))
+        words = np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.uint64, len(found))
         starts, sizes = self.windows(words)
         if not len(starts):
             return
@@ -145,11 +162,10 @@ class ItemIndex:
             if likeness >= self.similarity and likeness > best.get(item, (0.0,))[0]:
                 best[item] = (likeness, start)
         if best:
-            # Lower-casing can change the length of a text, so places are counted in the text itself.
-            spans = [m.span() for m in WORD.finditer(text)]
+            spans = [m.span() for m in re.finditer(rb"[^ ]+", spaced(text))]
             for item, (likeness, start) in sorted(best.items()):
-                last = min(start + int(self.sizes[item]), len(spans)) - 1
-                yield self.names[item], likeness, spans[min(start, last)][0], spans[last][1]
+                ends = spans[start][0], spans[start + int(self.sizes[item]) - 1][1]
+                yield self.names[item], likeness, *(len(text[:end].decode("utf-8", "replace")) for end in ends)
 
     @staticmethod
     def compare(a: np.ndarray, b: np.ndarray) -> float:
@@ -191,7 +207,7 @@ def _search(items: list[tuple[object, str]], similarity: float, out: T.StructTyp
             for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 part = batch.slice(at, ROWS_AT_A_TIME).to_pydict()
                 rows = [(doc, *leak) for doc, text in zip(part["doc_id"], part["_text"])
-                        for leak in index.leaks(text.decode("utf-8", "replace"))]
+                        for leak in index.leaks(text)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
                                                      schema=schema)
