@@ -28,12 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import ROWS_AT_A_TIME, drop_ids, table, text_bytes
+from .common import ROWS_AT_A_TIME, drop_ids, spaced, table, text_bytes, words_of
 
-#: What separates words: ASCII but letters and digits, and the common signs beyond it.
-SEPARATORS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
-LONG_SIGN = re.compile(rb"\xe2\x80[\x80-\xbf]|\xe3\x80[\x80-\x91]")
-SHORT_SIGN = re.compile(rb"\xc2[\xa0-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf]")
 SHINGLE = 5
 #: Bits in which the fingerprints of a window and an item may differ.
 RADIUS = 11
@@ -41,19 +37,6 @@ RADIUS = 11
 PART_CHARS = 32_000_000
 
 
-def spaced(text: bytes) -> bytes:
-    """The text with every byte of a separator as a space."""
-    if not text.isascii():
-        text = SHORT_SIGN.sub(b"  ", LONG_SIGN.sub(b"   ", text))
-    return text.translate(SEPARATORS)
-
-
-def words_of(text: bytes) -> list[bytes]:
-    """The words of a UTF-8 text in lower case."""
-    lower = text.lower() if text.isascii() else text.decode("utf-8", "replace").lower().encode()
-    return spaced(lower).split()
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of unsigned integers."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):

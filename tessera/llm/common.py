@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Iterator
 
@@ -19,6 +20,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 #: Rows of an Arrow batch that are held as Python objects at a time.
 ROWS_AT_A_TIME = 256
+#: What separates words: ASCII but letters and digits, and the common signs beyond it.
+SEPARATORS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
+LONG_SIGN = re.compile(rb"\xe2\x80[\x80-\xbf]|\xe3\x80[\x80-\x91]")
+SHORT_SIGN = re.compile(rb"\xc2[\xa0-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf]")
+#: Bits of the set that :func:`mark_members` broadcasts: 1024 rows of 4 KB.
+FILTER_BITS = 1 << 25
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,4 +71,34 @@ def drop_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     return docs.join(ids.select(key).distinct().hint("shuffle_hash"), key, "left_anti")
 
 
-__all__ = ["drop_ids", "map_texts", "reliable_checkpoint", "table", "text_bytes"]
+def mark_members(rows: DataFrame, members: DataFrame, key: list[str], name: str) -> DataFrame:
+    """``rows`` with a flag ``name``: true for all whose ``key`` is in ``members``.
+
+    The members travel as a bitmap of fixed size, so ``rows`` are not
+    shuffled. Keys that share a bit with a member are flagged too: the flag
+    saves work on most other rows, but a join has to settle who is a member.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS))
+    bucket, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bits = members.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    # The bitmap has FILTER_BITS / 8 bytes at most, whatever the number of members.
+    return rows.withColumn("_bucket", bucket).join(F.broadcast(bits), "_bucket", "left") \
+        .withColumn(name, F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))) \
+        .drop("_bucket", "_bits")
+
+
+def spaced(text: bytes) -> bytes:
+    """The text with every byte of a separator as a space."""
+    if not text.isascii():
+        text = SHORT_SIGN.sub(b"  ", LONG_SIGN.sub(b"   ", text))
+    return text.translate(SEPARATORS)
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text in lower case."""
+    lower = text.lower() if text.isascii() else text.decode("utf-8", "replace").lower().encode()
+    return spaced(lower).split()
+
+
+__all__ = ["drop_ids", "map_texts", "mark_members", "reliable_checkpoint", "spaced", "table", "text_bytes", "words_of"]

@@ -16,12 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import drop_ids, reliable_checkpoint, table
+from .common import drop_ids, mark_members, reliable_checkpoint, table
 
 #: Characters of a text that the second refinement looks at.
 PREFIX_CHARS = 200
-#: The bitmap of surviving groups has 2**25 bits: 1024 rows of 4 KB.
-FILTER_BITS = 1 << 25
 
 
 def normalised(text: str = "text") -> Column:
@@ -29,23 +27,6 @@ def normalised(text: str = "text") -> Column:
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _slot(*group: str) -> Column:
-    return F.pmod(F.xxhash64(*group), F.lit(FILTER_BITS))
-
-
-def _bitmap(groups: DataFrame, *key: str) -> DataFrame:
-    """``_bucket, _bits``: a fixed-size set that holds every group."""
-    slot = _slot(*key)
-    return groups.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
-
-
-def _in_bitmap(*key: str) -> Column:
-    position = F.bitmap_bit_position(_slot(*key))
-    byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
-
-
 def copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """The columns of ``docs`` but its text, then ``keep_id, group_size, kept``.
 
@@ -63,11 +44,8 @@ def copies(docs: DataFrame, text: str = "text") -> DataFrame:
     same_length = counted.groupBy("_length").agg(F.sum("_n").alias("_n")).where("_n > 1").select("_length")
     same_start = counted.join(same_length, "_length", "left_semi").where("_n > 1").select("_length", "_prefix")
 
-    # The bitmap has FILTER_BITS / 8 bytes at most.
-    survivors = F.broadcast(_bitmap(same_start, "_length", "_prefix"))
-    hashed = begun.withColumn("_bucket", F.bitmap_bucket_number(_slot("_length", "_prefix"))) \
-        .join(survivors, "_bucket", "left") \
-        .withColumn("_full", F.when(_in_bitmap("_length", "_prefix"), F.sha2("_norm", 256)))
+    hashed = mark_members(begun, same_start, ["_length", "_prefix"], "_shared") \
+        .withColumn("_full", F.when(F.col("_shared"), F.sha2("_norm", 256)))
     # Documents that no other can equal get a key of their own, so they don't meet in one partition.
     rows = reliable_checkpoint(hashed.select(*carried, "_full", F.coalesce(
         "_full", F.concat(F.lit("alone "), F.col("doc_id").cast("string")), F.lit("alone")).alias("_key")))
