@@ -49,8 +49,9 @@ def copies(docs: DataFrame, text: str = "text") -> DataFrame:
     # Documents that no other can equal get a key of their own, so they don't meet in one partition.
     rows = reliable_checkpoint(hashed.select(*carried, "_full", F.coalesce(
         "_full", F.concat(F.lit("alone "), F.col("doc_id").cast("string")), F.lit("alone")).alias("_key")))
-    groups = rows.where(F.col("_full").isNotNull()).groupBy("_key") \
-        .agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    # Stored, so that the join deals out both sides itself and can split the rows of a very large group.
+    groups = reliable_checkpoint(rows.where(F.col("_full").isNotNull()).groupBy("_key").agg(
+        F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_size")))
     keep = F.when(F.col("_size").isNull(), F.col("doc_id")).otherwise(F.col("_first"))
     return rows.join(groups, "_key", "left").select(
         *carried, keep.alias("keep_id"), F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
