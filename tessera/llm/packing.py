@@ -30,6 +30,8 @@ from tokenizers import Tokenizer
 from .common import map_texts, reliable_checkpoint, table
 
 CAPACITY = 2048
+#: Signs that often stand right behind a word.
+SIGNS = tuple(bytes([b]) for b in b".,;:!?")
 #: Words that a task remembers the ids of before it starts afresh.
 REMEMBERED = 500_000
 
@@ -37,8 +39,9 @@ REMEMBERED = 500_000
 class WordIds(dict):
     """Word -> its token ids as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space and never merge across it, so that a
-    text's ids are the ids of its words in a row.
+    For tokenizers that drop white space and case and never merge across white
+    space or between letters and signs. So a text's ids are the ids of its
+    words in a row, and a word's case and the sign behind it need no encoding.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -48,8 +51,15 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        found = self[word] = np.array(ids, "<u4").tobytes()
+        lower = word if b"<|" in word else word.lower()  # special tokens are told by their case
+        if lower != word:
+            found = self[lower]
+        elif word[-1:] in SIGNS and word[:-1].decode("utf-8", "replace").lower()[-1:].isalpha():
+            found = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            found = np.array(ids, "<u4").tobytes()
+        self[word] = found
         return found
 
     def text(self, text: bytes) -> bytes:
