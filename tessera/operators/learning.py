@@ -53,13 +53,15 @@ def score_rain(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("p_rain", vector_to_array("probability")[1])
 
 
-def station_spreads(known: DataFrame) -> DataFrame:
-    """Mean daily spread (high minus low) per station and per station-month."""
+def station_spreads(df: DataFrame, known: DataFrame) -> DataFrame:
+    """``df`` with the mean daily spread (high minus low) and mean low of each
+    row's station and month, and of its station; null where nothing is known."""
     spread = F.col("max_temperature") - F.col("min_temperature")
     per_month = known.groupBy("station_number", "month").agg(F.avg(spread).alias("month_spread"),
                                                              F.avg("min_temperature").alias("month_min"))
-    per_station = known.groupBy("station_number").agg(F.avg(spread).alias("station_spread"))
-    return per_month.join(per_station, "station_number")
+    per_station = known.groupBy("station_number").agg(F.avg(spread).alias("station_spread"),
+                                                      F.avg("min_temperature").alias("station_min"))
+    return df.join(per_month, ["station_number", "month"], "left").join(per_station, "station_number", "left")
 
 
 IMPUTE_FEATURES = ["max_temperature", "month_spread", "station_spread", "month_sin", "month_cos"]
@@ -69,19 +71,23 @@ def impute_min_temperature(df: DataFrame) -> tuple[DataFrame, PipelineModel]:
     """Fill NULL ``min_temperature`` from the other readings.
 
     A linear model of the low on the high, the station's usual spread for
-    the month and the season is fitted on rows with both temperatures;
-    rows without a high fall back to the station-month mean low. Returns the
-    filled rows (with ``min_imputed``) and the model.
+    the month and the season is fitted on rows with both temperatures. Rows
+    without a high, or whose station-month has no known spread, take the mean
+    low of the station-month, else of the station, else of all readings. No
+    filled low lies above the day's high. Returns the filled rows (with
+    ``min_imputed``) and the model.
     """
     known = df.where(F.col("max_temperature").isNotNull() & F.col("min_temperature").isNotNull())
-    stats = station_spreads(known)
-    with_stats = _season(df.join(stats, ["station_number", "month"], "left"))
+    overall = known.agg(F.avg("min_temperature")).first()[0]
+    usual = F.coalesce("month_min", "station_min", F.lit(overall).cast("double"))
+    with_stats = _season(station_spreads(df, known)).withColumn(
+        "_can_predict", F.col("max_temperature").isNotNull() & F.col("month_spread").isNotNull())
     train = with_stats.where(F.col("min_temperature").isNotNull() & F.col("max_temperature").isNotNull()
                              & F.col("month_spread").isNotNull())
     if train.isEmpty():
-        # Nothing to learn from: only the station-month means (if any) can fill gaps.
+        # Nothing to learn from: only means (if any) can fill gaps.
         missing = F.col("min_temperature").isNull()
-        guess = F.col("month_min")
+        guess = F.least(usual, "max_temperature")
         out = with_stats.select(*[c for c in df.columns if c != "min_temperature"],
                                 F.when(missing, guess).otherwise(F.col("min_temperature")).alias("min_temperature"),
                                 (missing & guess.isNotNull()).alias("min_imputed"))
@@ -90,9 +96,8 @@ def impute_min_temperature(df: DataFrame) -> tuple[DataFrame, PipelineModel]:
         VectorAssembler(inputCols=IMPUTE_FEATURES, outputCol="features", handleInvalid="keep"),
         LinearRegression(featuresCol="features", labelCol="min_temperature", predictionCol="_pred"),
     ]).fit(train)
-    can_predict = F.col("max_temperature").isNotNull() & F.col("month_spread").isNotNull()
     predicted = model.transform(with_stats.fillna(0.0, subset=IMPUTE_FEATURES[1:]))
-    guess = F.when(can_predict, F.col("_pred")).otherwise(F.col("month_min"))
+    guess = F.least(F.when(F.col("_can_predict"), F.col("_pred")).otherwise(usual), "max_temperature")
     missing = F.col("min_temperature").isNull()
     out = predicted.select(*[c for c in df.columns if c != "min_temperature"],
                            F.when(missing, guess).otherwise(F.col("min_temperature")).alias("min_temperature"),

@@ -13,8 +13,8 @@ from .weather_jobs import WEATHER_SCHEMA
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines; line checks are CPU-heavy, so a small scan is spread over all cores."""
-    return read_table(spark, folder, "weather_feed", spread=True)
+    """Delivered lines."""
+    return read_table(spark, folder, "weather_feed")
 
 
 def load_feed(spark: SparkSession, lines: DataFrame, target: str, report_path: str,

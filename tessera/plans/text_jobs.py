@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import text as T
 from ..session import new_workspace, read_table
 from ..sources.tables import save_table
-from ..sources.text import materialize, read_tagged_lines, write_lines
+from ..sources.text import materialize, read_lines, read_tagged_lines, write_lines
 
 # DuckDB spelling of the tokens and of the full lower-case mapping: DuckDB's
 # lower() maps a capital dotted I to a plain i and has no final-sigma rule,
@@ -19,12 +19,7 @@ _LOWER_SQL = (r"lower(regexp_replace(replace({x}, 'İ', 'i̇'), "
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines for the token jobs: regular-expression work is spread over all cores."""
-    return read_table(spark, folder, "book_lines", spread=True)
-
-
-def _plain_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines for projections and filters, read where they lie."""
+    """Lines of the stored books."""
     return read_table(spark, folder, "book_lines")
 
 
@@ -119,7 +114,7 @@ SELECT CASE WHEN length(word) <= 5 THEN 'Short_Words' ELSE 'Long_Words' END AS t
 
 def line_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Length in code points of every line."""
-    return T.line_lengths(_plain_lines(spark, folder))
+    return T.line_lengths(_lines(spark, folder))
 
 
 LINE_LENGTHS_SQL = """
@@ -129,7 +124,7 @@ SELECT line_id, file_path, line_no, CAST(length(line) AS INTEGER) AS length FROM
 
 def non_empty_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with at least one code point; white-space-only lines are kept."""
-    return T.non_empty_lines(_plain_lines(spark, folder)).select("line_id", "file_path", "line_no", "line")
+    return T.non_empty_lines(_lines(spark, folder)).select("line_id", "file_path", "line_no", "line")
 
 
 NON_EMPTY_LINES_SQL = """
@@ -237,10 +232,22 @@ GROUP BY 1, 2
 def book_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line id, stored as a table and read back from it."""
     ws = new_workspace(spark, "book_lines_dedup")
-    deduped = T.dedup_lines(_plain_lines(spark, folder)).select("line_id", "file_path", "line_no", "line")
+    deduped = T.dedup_lines(_lines(spark, folder)).select("line_id", "file_path", "line_no", "line")
     return save_table(deduped, ws.table("lines"), path=ws.path("lines"))
 
 
 BOOK_LINES_DEDUP_SQL = """
 SELECT DISTINCT line_id, file_path, line_no, line FROM book_lines
 """
+
+
+def count_words_in_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Word counts of text files, written as ``('word', n)`` lines.
+
+    ``source`` is a text file or a folder of them; ``output`` is a folder that
+    doesn't exist yet. Returns ``word, n``.
+    """
+    counts = materialize(T.word_count(read_lines(spark, source), lower=True),
+                         new_workspace(spark, "count_words_in_files").path("counts"))
+    write_lines(counts, output, T.format_pair("word", "n"))
+    return counts

@@ -22,9 +22,10 @@ NUMBER_FIELDS = ("max_temperature", "min_temperature")
 BOOLEAN_FIELDS = ("rain", "snow")
 FIELDS = INTEGER_FIELDS + NUMBER_FIELDS + BOOLEAN_FIELDS
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_BOOLEAN_TEXT = r"^(?i)(true|false)$"
+# Ends with \\z, as $ also matches before a last line terminator.
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_BOOLEAN_TEXT = r"^(?i)(true|false)\z"
 _JSON_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -51,6 +52,17 @@ def _json_value(name: str) -> tuple[Column, Column]:
     return F.when(absent, F.lit(None)).otherwise(value), absent | value.isNotNull()
 
 
+def _only_value(line: Column) -> Column:
+    """The JSON value of a line, NULL where anything but white space follows it.
+
+    The parser stops after the first value. What may follow one inside an
+    array can't follow one inside an object, so a line that parses within both
+    is a single value.
+    """
+    inside = [F.try_parse_json(F.concat(F.lit(a), line, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.when(inside[0].isNotNull() & inside[1].isNotNull(), F.try_parse_json(line))
+
+
 def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``skip``, ``bad`` and the eight typed fields for NDJSON lines.
 
@@ -66,7 +78,7 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     cols = lines.columns
-    staged = lines.select("*", F.try_parse_json(line).alias("_v"), F.json_object_keys(line).alias("_keys"))
+    staged = lines.select("*", _only_value(line).alias("_v"), F.json_object_keys(line).alias("_keys"))
     staged = staged.select("*", F.schema_of_variant("_v").alias("_kind"),
                            *[F.try_variant_get("_v", f"$.{n}", "variant").alias(f"_raw_{n}") for n in FIELDS])
     staged = staged.select("*", *[F.schema_of_variant(f"_raw_{n}").alias(f"_kind_{n}") for n in FIELDS])
@@ -104,7 +116,7 @@ def parse_csv_lines(lines: DataFrame, line_col: str = "line", line_no_col: str =
     decimal integers, decimal numbers, and ``true``/``false`` in any case;
     an empty field is NULL.
     """
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), "\r\\z", "")
     skip = (F.col(line_no_col) == 1) | (text == "")
     parts = F.split(text, ",", -1)
     parsed = {name: _csv_field(F.get(parts, i), name) for i, name in enumerate(FIELDS)}

@@ -39,7 +39,12 @@ def read_ndjson(spark: SparkSession, path: str | list[str], schema: StructType)
     Quoted numbers are accepted for numeric fields; a value that does not
     convert, or a malformed line, fails the load.
     """
-    raw = spark.read.schema(_as_text(schema)).option("mode", "FAILFAST").json(path)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    # The parser stops after the first value, so each line must also parse inside an array and an object.
+    whole = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).isNotNull() \
+        & F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}"))).isNotNull()
+    checked = F.when(whole, F.col("value")).otherwise(F.raise_error(F.concat(F.lit("malformed JSON line: "), "value")))
+    raw = lines.select(F.from_json(checked, _as_text(schema), {"mode": "FAILFAST"}).alias("row")).select("row.*")
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -280,6 +280,16 @@ def _same_columns(a: StructType, b: StructType) -> bool:
         [(f.name, f.dataType.simpleString()) for f in b.fields]
 
 
+def _identity(spark: SparkSession, name: str) -> set[str]:
+    """What tells a stored table from others, however it is written: its full name and its location."""
+    if not table_exists(spark, name):
+        return set()
+    found = spark.catalog.getTable(name)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").select("data_type").collect()
+    return {".".join([found.catalog or "", *(found.namespace or []), found.name]).lower(),
+            *(r[0].rstrip("/") for r in described)}
+
+
 def copy_tables(spark: SparkSession, sources: Sequence[str], destination: str, mode: str | None = None,
                 missing_ok: bool = False, path: str | None = None) -> DataFrame | None:
     """Copy one or more same-schema tables into ``destination`` in one write.
@@ -292,7 +302,8 @@ def copy_tables(spark: SparkSession, sources: Sequence[str], destination: str, m
     """
     if mode not in (None, "append", "overwrite"):
         raise ValueError(f"unknown copy mode {mode!r}")
-    if destination in sources:
+    place = _identity(spark, destination)
+    if destination in sources or any(place & _identity(spark, s) for s in sources):
         raise ValueError(f"destination {destination} is also a source")
     present = [s for s in sources if table_exists(spark, s)]
     missing = [s for s in sources if s not in present]

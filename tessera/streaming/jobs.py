@@ -89,39 +89,30 @@ FROM ({PEOPLE_IDEMPOTENT_APPEND_SQL})
 
 def feed_load_stream(spark: SparkSession, folder: str, ws: Workspace,
                      max_files_per_trigger: int | None = None, lines: DataFrame | None = None) -> DataFrame:
-    """Load delivered weather files as they arrive, each file once.
+    """Load delivered weather files as they arrive, each line once.
 
-    A micro-batch takes the distinct lines of its files, drops files loaded
-    by earlier batches (the file log), validates the rest with the batch
-    rules, and writes accepted rows, the report and the file log under its
-    own batch id. Assumes a delivered file arrives within one micro-batch.
+    Every micro-batch stores its checked lines under its own batch id.
+    Whether a file is accepted is decided when the result is read, over all of
+    its lines so far, so it doesn't matter how a file's lines fall into
+    batches: a file counts as soon as it is there, and a bad line that comes
+    later rejects it as a whole.
     ``lines`` may be any stream of ``feed_file, line_no, line`` rows, such
     as :func:`tessera.sources.feed.delivered_files_stream` over a landing
     folder; by default the stored ``weather_feed`` table is streamed.
     """
     if lines is None:
         lines = table_stream(spark, folder, "weather_feed", max_files_per_trigger)
-    loaded, log, report = ws.path("loaded"), ws.path("file_log"), ws.path("report")
+    lines = lines.select("feed_file", "line_no", "line")
+    stored = ws.path("lines")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        files = batch.select("feed_file", "line_no", "line").distinct()
-        try:
-            earlier = session.read.parquet(log).where(F.col(BATCH_COLUMN) < batch_id).select("feed_file")
-            files = files.join(earlier, "feed_file", "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        parsed = FD.parse_feed_lines(files).persist()
-        try:
-            write_batch_partition(FD.file_report(parsed), batch_id, report)
-            write_batch_partition(TB.conform(FD.accepted_rows(parsed), WEATHER_SCHEMA), batch_id, loaded)
-            write_batch_partition(parsed.select("feed_file").distinct(), batch_id, log)
-        finally:
-            parsed.unpersist()
+        write_batch_partition(FD.parse_feed_lines(batch.distinct()), batch_id, stored)
 
     run_available(lines, ws.path("checkpoint"), sink, output_mode="append")
-    return read_log(spark, loaded, WEATHER_SCHEMA).drop(BATCH_COLUMN)
+    schema = FD.parse_feed_lines(spark.createDataFrame([], lines.schema)).schema
+    # Files that were delivered again repeat their lines.
+    parsed = read_log(spark, stored, schema).dropDuplicates(["feed_file", "line_no", "line"])
+    return TB.conform(FD.accepted_rows(parsed), WEATHER_SCHEMA)
 
 
 def weather_feed_streaming_load(spark: SparkSession, folder: str) -> DataFrame:

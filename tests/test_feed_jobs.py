@@ -115,10 +115,10 @@ def test_feed_load_matches_python_rules(spark, data_root, folder, fmt):
 def test_json_rules_on_made_up_lines(spark):
     # Made-up delivered lines covering each rule.
     lines = [
-        '{"station_number":"1000","year":"2020","month":12,"day":25,"max_temperature":18.3,"rain":true}',
-        '{"station_number":1000,"year":2020,"month":12,"day":25,"source_note":"x"}',
+        '{"station_number":"7042","year":"1987","month":6,"day":9,"max_temperature":71.6,"rain":true}',
+        '{"station_number":7042,"year":1987,"month":6,"day":9,"source_note":"x"}',
         '{"station_number":1000,"year":"20x0"}',
-        '{"max_temperature":"18.3"}',
+        '{"max_temperature":"71.6"}',
         '{"rain":"true"}',
         '{"year":2020.0}',
         '   ',
@@ -131,4 +131,4 @@ def test_json_rules_on_made_up_lines(spark):
     assert got == [(False, False), (False, True), (False, True), (False, True), (False, True),
                    (False, True), (True, False), (False, True), (False, True)]
     first = FD.parse_json_lines(df).orderBy("line_no").first()
-    assert (first["station_number"], first["year"], first["min_temperature"], first["rain"]) == (1000, 2020, None, True)
+    assert (first["station_number"], first["year"], first["min_temperature"], first["rain"]) == (7042, 1987, None, True)

@@ -96,6 +96,5 @@ def test_feed_stream_loads_each_file_once(spark, sf001, tmp_path):
     _drop_last_commit(ws.path("checkpoint"))
     got = spark_bag(S.feed_load_stream(spark, folder, ws, max_files_per_trigger=1))
     lines = spark.read.parquet(f"{sf001}/weather_feed.parquet")
-    # A file split across the two arrivals is loaded from its first part only.
     want = spark_bag(FD.accepted_rows(FD.parse_feed_lines(lines.dropDuplicates(["feed_file", "line_no", "line"]))))
-    assert sum(got.values()) <= sum(want.values()) and set(got) <= set(want)
+    assert got == want

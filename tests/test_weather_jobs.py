@@ -61,8 +61,8 @@ def test_sequence_number_is_consecutive(spark):
 
 def _tiny(spark):
     # Made-up weather readings for the copy rules.
-    rows = [(1000, 2020, 12, 25, 18.3, 5.5, True, False, None),
-            (1000, 2020, 12, 25, 18.3, 5.5, True, False, (["10.1.2.3.4"], "NY", 12345))]
+    rows = [(7042, 1987, 6, 9, 71.6, 48.2, True, False, None),
+            (7042, 1987, 6, 9, 71.6, 48.2, True, False, (["192.0.2.7"], "Oakley", 55501))]
     return spark.createDataFrame(rows, M.WEATHER_WITH_ADDRESS_SCHEMA)
 
 
