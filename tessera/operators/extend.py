@@ -73,9 +73,13 @@ class PandasCombiner(Protocol):
 
 def _partials(df: DataFrame, keys: list[str], combiner: PandasCombiner, key_schema: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [combiner.partial(b, keys) for b in batches if len(b)]
-        if parts:
-            yield combiner.merge(pd.concat(parts, ignore_index=True), keys)
+        so_far = None  # one accumulator per key, whatever the number of batches
+        for batch in batches:
+            if len(batch):
+                new = combiner.partial(batch, keys)
+                so_far = new if so_far is None else combiner.merge(pd.concat([so_far, new], ignore_index=True), keys)
+        if so_far is not None:
+            yield so_far
     schema = f"{key_schema}, {combiner.accumulator_schema}" if key_schema else combiner.accumulator_schema
     return df.mapInPandas(run, schema)
 

@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
 from .weather import is_valid_date
 
 TEMPERATURES = ("max_temperature", "min_temperature")
@@ -126,7 +127,7 @@ def climate_clusters(df: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     Gaps (months without readings) take the column mean. k-means refines
     the centres iteratively (k-means|| start, Lloyd iterations).
     """
-    profiles = monthly_profiles(df)
+    profiles = reliable_checkpoint(monthly_profiles(df))  # one row per station, read by every fit
     if profiles.isEmpty():
         return profiles.select("station_number", F.lit(None).cast("int").alias("cluster")).limit(0)
     cols = [c for c in profiles.columns if c != "station_number"]

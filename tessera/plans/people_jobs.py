@@ -17,7 +17,7 @@ from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, Stru
 from ..functions import temporal as TM
 from ..session import Workspace, new_workspace, read_table
 from ..sources import tables as TB
-from ..sources.partitions import TimeFilter, ZoneFilter, read_hourly
+from ..sources.partitions import TimeFilter, ZoneFilter, read_hourly, refuse_empty_filter
 
 # Columns of a person row as the warehouse table declares them.
 PEOPLE_SCHEMA = StructType([
@@ -65,15 +65,18 @@ def _select_pt(df: DataFrame) -> DataFrame:
 
 
 def _filtered(spark: SparkSession, folder: str, job: str, time_filter: TimeFilter | None,
-              zone_filter: ZoneFilter | None = None, require_filter: bool | None = None) -> DataFrame:
-    ws = new_workspace(spark, job)
-    table = _hourly_table(spark, folder, ws)
+              zone_filter: ZoneFilter | None = None, require_filter: bool | None = None,
+              table: str | None = None) -> DataFrame:
+    """Read ``table``, or by default an hourly table made from the stored person rows."""
+    if require_filter:
+        refuse_empty_filter(time_filter, zone_filter)
+    table = table or _hourly_table(spark, folder, new_workspace(spark, job))
     return _select_pt(read_hourly(spark, table, time_filter, zone_filter, require_filter))
 
 
-def people_partition_time_select(spark: SparkSession, folder: str) -> DataFrame:
+def people_partition_time_select(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Every row of the hourly table with its partition hour as ``pt`` (explicit full read)."""
-    return _filtered(spark, folder, "people_pt_select", None, require_filter=False)
+    return _filtered(spark, folder, "people_pt_select", None, require_filter=False, table=table)
 
 
 _PT_SQL = "SELECT date_trunc('hour', received_at) AS pt, name, age, dob FROM person_rows"
@@ -81,34 +84,36 @@ PEOPLE_PARTITION_TIME_SELECT_SQL = _PT_SQL
 
 
 def people_partition_exact(spark: SparkSession, folder: str, exact: str = "2024-02-10T10:00:00+00:00",
-                           lower: str | None = None, upper: str | None = None) -> DataFrame:
+                           lower: str | None = None, upper: str | None = None, table: str | None = None) -> DataFrame:
     """One hour of the hourly table; ``exact`` overrides any bounds."""
-    return _filtered(spark, folder, "people_pt_exact", TimeFilter(exact, lower, upper))
+    return _filtered(spark, folder, "people_pt_exact", TimeFilter(exact, lower, upper), table=table)
 
 
 PEOPLE_PARTITION_EXACT_SQL = f"SELECT * FROM ({_PT_SQL}) WHERE pt = TIMESTAMPTZ '2024-02-10 10:00:00+00'"
 
 
-def people_partition_from(spark: SparkSession, folder: str, lower: str = "2024-03-30T00:00:00+00:00") -> DataFrame:
+def people_partition_from(spark: SparkSession, folder: str, lower: str = "2024-03-30T00:00:00+00:00",
+                          table: str | None = None) -> DataFrame:
     """Hours from ``lower`` on (compared with the hour start)."""
-    return _filtered(spark, folder, "people_pt_from", TimeFilter(lower=lower))
+    return _filtered(spark, folder, "people_pt_from", TimeFilter(lower=lower), table=table)
 
 
 PEOPLE_PARTITION_FROM_SQL = f"SELECT * FROM ({_PT_SQL}) WHERE pt >= TIMESTAMPTZ '2024-03-30 00:00:00+00'"
 
 
-def people_partition_until(spark: SparkSession, folder: str, upper: str = "2024-01-02T12:00:00+00:00") -> DataFrame:
+def people_partition_until(spark: SparkSession, folder: str, upper: str = "2024-01-02T12:00:00+00:00",
+                           table: str | None = None) -> DataFrame:
     """Hours up to ``upper``, inclusive."""
-    return _filtered(spark, folder, "people_pt_until", TimeFilter(upper=upper))
+    return _filtered(spark, folder, "people_pt_until", TimeFilter(upper=upper), table=table)
 
 
 PEOPLE_PARTITION_UNTIL_SQL = f"SELECT * FROM ({_PT_SQL}) WHERE pt <= TIMESTAMPTZ '2024-01-02 12:00:00+00'"
 
 
 def people_partition_between(spark: SparkSession, folder: str, lower: str = "2024-02-01T10:00:00+00:00",
-                             upper: str = "2024-02-01T11:00:00+00:00") -> DataFrame:
+                             upper: str = "2024-02-01T11:00:00+00:00", table: str | None = None) -> DataFrame:
     """Hours between ``lower`` and ``upper``, both inclusive."""
-    return _filtered(spark, folder, "people_pt_between", TimeFilter(lower=lower, upper=upper))
+    return _filtered(spark, folder, "people_pt_between", TimeFilter(lower=lower, upper=upper), table=table)
 
 
 PEOPLE_PARTITION_BETWEEN_SQL = f"""SELECT * FROM ({_PT_SQL})
@@ -116,9 +121,10 @@ WHERE pt BETWEEN TIMESTAMPTZ '2024-02-01 10:00:00+00' AND TIMESTAMPTZ '2024-02-0
 
 
 def people_guarded_scan(spark: SparkSession, folder: str,
-                        time_filter: TimeFilter = TimeFilter(lower="2024-03-30T00:00:00+00:00")) -> DataFrame:
+                        time_filter: TimeFilter = TimeFilter(lower="2024-03-30T00:00:00+00:00"),
+                        table: str | None = None) -> DataFrame:
     """Read through the guarded reader: an empty filter raises before any scan."""
-    return _filtered(spark, folder, "people_guarded", time_filter, require_filter=True)
+    return _filtered(spark, folder, "people_guarded", time_filter, require_filter=True, table=table)
 
 
 PEOPLE_GUARDED_SCAN_SQL = PEOPLE_PARTITION_FROM_SQL
@@ -126,10 +132,10 @@ PEOPLE_GUARDED_SCAN_SQL = PEOPLE_PARTITION_FROM_SQL
 
 def people_zone_time_filter(spark: SparkSession, folder: str,
                             zone_filter: ZoneFilter = ZoneFilter(mode="zone", lower="2024-03-30T01:00:00"),
-                            time_filter: TimeFilter | None = None) -> DataFrame:
+                            time_filter: TimeFilter | None = None, table: str | None = None) -> DataFrame:
     """Filter on the zone partition column: a fixed shift against instants, or a
     named zone's wall clock (default: Paris wall clock from 01:00 on 2024-03-30)."""
-    return _filtered(spark, folder, "people_zone_filter", time_filter, zone_filter)
+    return _filtered(spark, folder, "people_zone_filter", time_filter, zone_filter, table=table)
 
 
 PEOPLE_ZONE_TIME_FILTER_SQL = f"""SELECT * FROM ({_PT_SQL})

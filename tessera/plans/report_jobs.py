@@ -4,12 +4,14 @@ aggregations, so hot keys are combined map-side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import temporal as TM
 from ..operators.questions import normalised_tags
+from ..operators.weather import reading_date
 from ..session import read_table
+from .question_jobs import _TAGS_SQL
 
 
 def people_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,3 +161,81 @@ calendar AS (
 SELECT c.station_number, c.year, c.date FROM calendar c
 WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.station_number = c.station_number AND s.date = c.date)
 """
+
+
+def people_age_dob_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows whose age isn't the whole years between their date of birth
+    and the UTC day they were received. Rows without an age or a date of
+    birth can't disagree."""
+    rows = read_table(spark, folder, "person_rows")
+    day, born = TM.utc_date("received_at"), F.col("dob")
+    before_birthday = F.struct(F.month(day), F.dayofmonth(day)) < F.struct(F.month(born), F.dayofmonth(born))
+    expected = (F.year(day) - F.year(born) - before_birthday.cast("int")).cast("bigint")
+    return rows.select("row_id", "batch_id", "name", "age", "dob", "received_at", expected.alias("expected_age")) \
+        .where(F.col("age") != F.col("expected_age"))
+
+
+PEOPLE_AGE_DOB_CONSISTENCY_SQL = """
+SELECT row_id, batch_id, name, age, dob, received_at, expected_age FROM (
+  SELECT *, year(d) - year(dob) - CASE WHEN month(d) * 100 + day(d) < month(dob) * 100 + day(dob) THEN 1 ELSE 0 END
+         AS expected_age
+  FROM (SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS d FROM person_rows))
+WHERE age <> expected_age
+"""
+
+
+def tag_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two normalised tags stand on the same question, and the share
+    of the questions with either tag that have both.
+
+    Pairs are made within each question's own short list of tags.
+    """
+    tagged = read_table(spark, folder, "questions").select(F.sort_array(normalised_tags()).alias("tags"))
+    single = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.flatten(F.transform("tags", lambda a, i: F.transform(
+        F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
+    both = tagged.select(F.inline(pairs)).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_both"))
+    return both.join(single.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a") \
+        .join(single.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b") \
+        .select("tag_a", "tag_b", "n_both", "n_a", "n_b",
+                (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("overlap"))
+
+
+TAG_PAIR_COUNTS_SQL = f"""
+WITH tags AS (SELECT DISTINCT id, unnest({_TAGS_SQL}) AS tag FROM questions),
+single AS (SELECT tag, count(*) AS n FROM tags GROUP BY tag),
+both_tags AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_both
+              FROM tags a JOIN tags b ON a.id = b.id AND a.tag < b.tag GROUP BY 1, 2)
+SELECT tag_a, tag_b, n_both, a.n AS n_a, b.n AS n_b, n_both / (a.n + b.n - n_both) AS overlap
+FROM both_tags JOIN single a ON a.tag = tag_a JOIN single b ON b.tag = tag_b
+"""
+
+
+def weather_dry_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest run of consecutive dry days of each station, the earliest on a tie.
+
+    A day is dry when a reading says so and none reports rain. Readings are
+    reduced to days first, so a station's window holds its days, not its rows.
+    """
+    rows = read_table(spark, folder, "weather_daily").select("station_number", reading_date().alias("date"), "rain")
+    dry = rows.where(F.col("date").isNotNull()).groupBy("station_number", "date") \
+        .agg(F.max("rain").alias("rained")).where(~F.col("rained"))
+    place = F.row_number().over(Window.partitionBy("station_number").orderBy("date"))
+    spells = dry.withColumn("_run", F.date_sub("date", place)).groupBy("station_number", "_run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("n_days"))
+    longest = spells.groupBy("station_number").agg(F.min(F.struct(
+        (-F.col("n_days")).alias("order"), "start_date", "end_date", "n_days")).alias("best"))
+    return longest.select("station_number", "best.start_date", "best.end_date", "best.n_days")
+
+
+WEATHER_DRY_SPELLS_SQL = f"""
+WITH days AS (
+  SELECT station_number, make_date(year, month, day) AS date
+  FROM (SELECT * FROM weather_daily WHERE {_VALID_DATE_SQL})
+  GROUP BY ALL HAVING bool_or(rain) = false),
+runs AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY station_number ORDER BY date) AS INTEGER) AS run FROM days),
+spells AS (SELECT station_number, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days
+           FROM runs GROUP BY station_number, run)
+SELECT station_number, start_date, end_date, n_days FROM spells
+QUALIFY row_number() OVER (PARTITION BY station_number ORDER BY n_days DESC, start_date) = 1
+"""

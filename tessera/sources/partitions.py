@@ -138,6 +138,13 @@ def _and(preds: list[Column]) -> Column | None:
     return out
 
 
+def refuse_empty_filter(time_filter: TimeFilter | None, zone_filter: ZoneFilter | None) -> None:
+    """Raise unless one of the filters holds a value."""
+    if (time_filter is None or time_filter.is_empty()) and \
+            (zone_filter is None or TimeFilter(zone_filter.exact, zone_filter.lower, zone_filter.upper).is_empty()):
+        raise ValueError("this table requires a partition time filter")
+
+
 def read_hourly(spark: SparkSession, table: str, time_filter: TimeFilter | None = None,
                 zone_filter: ZoneFilter | None = None, require_filter: bool | None = None,
                 pt_col: str = "_PARTITIONTIME", zone_col: str = "ZONE_PARTITIONTIME") -> DataFrame:
@@ -148,10 +155,8 @@ def read_hourly(spark: SparkSession, table: str, time_filter: TimeFilter | None
     """
     layout = table_layout(spark, table)
     needed = layout.require_partition_filter if require_filter is None else require_filter
-    empty = (time_filter is None or time_filter.is_empty()) and \
-        (zone_filter is None or TimeFilter(zone_filter.exact, zone_filter.lower, zone_filter.upper).is_empty())
-    if needed and empty:
-        raise ValueError(f"table {table} requires a partition time filter")
+    if needed:
+        refuse_empty_filter(time_filter, zone_filter)
     df = spark.table(table)
     conditions = []
     if time_filter is not None and not time_filter.is_empty():

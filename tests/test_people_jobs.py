@@ -147,3 +147,19 @@ def test_zone_filter_prunes_partitions(spark, hourly):
     df = read_hourly(spark, hourly, zone_filter=ZoneFilter(mode="zone", exact="2024-01-15T11:00:00"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "_pt_hour" in plan.split("PartitionFilters")[1][:400]
+
+
+def test_existing_hourly_table_is_read_as_it_is(spark, tmp_path):
+    rows = spark.createDataFrame([("a", dt.datetime(2024, 2, 1, 10, 5, tzinfo=UTC)), ("b", dt.datetime(2024, 2, 1, 12, 5, tzinfo=UTC))],
+                                 "name string, received_at timestamp").selectExpr(
+        "name", "cast(30 as bigint) age", "date'1990-01-01' dob", "received_at")
+    table = new_workspace(spark, "existing").table("people_hourly")
+    M.ingest_hourly(spark, rows, table, str(tmp_path / "hourly"))
+    nowhere = str(tmp_path / "no-such-folder")  # no table is ingested from here
+    found = M.people_partition_between(spark, nowhere, table=table).collect()
+    assert [r["name"] for r in found] == ["a"]
+
+
+def test_empty_filter_fails_before_anything_is_read(spark, tmp_path):
+    with pytest.raises(ValueError, match="filter"):
+        M.people_guarded_scan(spark, str(tmp_path / "no-such-folder"), time_filter=TimeFilter())
