@@ -18,6 +18,7 @@ number which sequence it goes to and where in it.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,39 +27,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from .common import map_texts, reliable_checkpoint, table
 
 CAPACITY = 2048
-#: Signs that often stand right behind a word.
-SIGNS = tuple(bytes([b]) for b in b".,;:!?")
 #: Words that a task remembers the ids of before it starts afresh.
 REMEMBERED = 500_000
 
 
+class ByteSigns(dict):
+    """Code point -> the signs that stand for its UTF-8 bytes in a byte-level vocabulary."""
+
+    def __missing__(self, code: int) -> str:
+        found = self[code] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+        return found
+
+
 class WordIds(dict):
     """Word -> its token ids as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space and case and never merge across white
-    space or between letters and signs. So a text's ids are the ids of its
-    words in a row, and a word's case and the sign behind it need no encoding.
+    For byte-level tokenizers that drop white space and case and never merge
+    across white space or between letters and signs. So a text's ids are the
+    ids of its words in a row, and a plain word, with or without a sign behind
+    it, can go to the merges at once, past the steps that normalise and split.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merge = self.tokenizer.model.tokenize
+        self.signs = {sign: self.encoded(sign) for sign in ("", *".,;:!?")}
+        self.byte_signs = ByteSigns()
+
+    def encoded(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        lower = word if b"<|" in word else word.lower()  # special tokens are told by their case
-        if lower != word:
-            found = self[lower]
-        elif word[-1:] in SIGNS and word[:-1].decode("utf-8", "replace").lower()[-1:].isalpha():
-            found = self[word[:-1]] + self[word[-1:]]
+        text = word.decode("utf-8", "replace")
+        letters, sign = (text[:-1], text[-1]) if text[-1] in self.signs else (text, "")
+        # Latin-1 letters are single code points in every normal form, and so are their small forms.
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
+            merged = self.merge(letters.lower().translate(self.byte_signs))
+            found = array("I", [t.id for t in merged]).tobytes() + self.signs[sign]
         else:
-            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-            found = np.array(ids, "<u4").tobytes()
+            found = self.encoded(text)
         self[word] = found
         return found
 
