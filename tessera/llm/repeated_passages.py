@@ -1,16 +1,22 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into sentences, very long ones after every sixteen words, and
-every run of at least three consecutive sentences, and twenty words, is hashed. A run that occurs more
-than once anywhere keeps its first place, by document and position; every
-sentence under one of its other places is removed. Since the runs overlap, a
-long shared passage goes as a whole, wherever it starts in its documents.
+Texts are cut into sentences, and every run of at least three consecutive
+sentences, and twenty words, is hashed. A run that occurs more than once
+anywhere keeps its first place, by document and position; every sentence under
+one of its other places is removed. Since the runs overlap, a long shared
+passage goes as a whole, wherever it starts in its documents.
+
+Sentences of many words, and texts without full stops, are cut further, behind
+words that a checksum picks, or after eight words without one. So the cuts
+inside a shared passage soon are the same, whatever stands before it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +28,39 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from .common import ROWS_AT_A_TIME, mark_members, reliable_checkpoint, table, text_bytes
 
-SENTENCE = re.compile(rb"(?:[^\s.!?]++[ \t]*+){1,16}+[.!?]*+")
+SENTENCE = re.compile(rb"(?:[^\s.!?]++[ \t]*+)++")
+WORD = re.compile(rb"[^\s.!?]+")
+#: Sentences of more words are cut behind one word in ``PART``, and into parts of so many words at most.
+LONG, PART = 16, 8
 #: A run has at least so many sentences, and so many words.
 RUN, RUN_WORDS = 3, 20
 #: Of the polynomial hash of a run; odd, so that it has an inverse.
 FACTOR = 0x9E3779B97F4A7C15
 
 
+def sentence_starts(text: bytes) -> list[int]:
+    """Where each sentence starts, then the length of the text."""
+    starts = []
+    for m in SENTENCE.finditer(text):
+        starts.append(m.start())
+        if len(m[0].split()) > LONG:
+            cut = 0
+            for n, word in enumerate(WORD.finditer(text, *m.span())):
+                if n and (picked or n - cut == PART):
+                    starts.append(word.start())
+                    cut = n
+                picked = crc32(word[0].lower()) % PART == 0
+    return [*starts, len(text)]
+
+
 def run_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First sentence, number of sentences and hash of each run, without regard to case and spacing.
 
     From every sentence on, the run takes ``RUN`` sentences and as many more
     as it needs to have ``RUN_WORDS`` words.
     """
-    sentences = [m.lower().split() for m in SENTENCE.findall(text)]
+    starts = sentence_starts(text)
+    sentences = [text[a:b].lower().split() for a, b in pairwise(starts)]
     n = len(sentences)
     one = np.fromiter((xxhash.xxh64_intdigest(b" ".join(s)) for s in sentences), np.uint64, n)
     words = np.concatenate([[0], np.cumsum(np.fromiter(map(len, sentences), np.int64, n))])
@@ -88,9 +113,9 @@ def cut(text: bytes, sentences: list[int]) -> tuple[str, list[dict]]:
 
     The white space behind a sentence goes with it.
     """
-    starts = [m.start() for m in SENTENCE.finditer(text)] + [len(text)]
-    gone, kept, spans, at, chars = set(sentences), [], [], 0, 0
-    for n in sorted(gone):
+    starts = sentence_starts(text)
+    kept, spans, at, chars = [], [], 0, 0
+    for n in sorted(sentences):
         before, inside = (text[a:b].decode("utf-8", "replace") for a, b in ((at, starts[n]), (starts[n], starts[n + 1])))
         if before or not spans:
             spans.append({"start": chars + len(before), "end": chars + len(before)})

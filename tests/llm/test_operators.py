@@ -227,6 +227,32 @@ def test_repeated_passages(spark):
     assert [tuple(s) for s in found[21].removed] == [(len(prose(33, 80)) + 1, len(dict(docs)[21]))]
 
 
+def test_repeated_passages_without_full_stops(spark):
+    """A shared stretch is found at any place of texts that are one long sentence."""
+    def plain(seed, n):
+        return prose(seed, n).replace(".", "")
+
+    passage = plain(40, 90)
+    docs = [(i, f"{plain(50 + i, 20 + 7 * i)} {passage} {plain(80 + i, 30)}") for i in range(9)]
+    found = {r.doc_id: r for r in repeated_passages.without_repeats(frame(spark, docs)).collect()}
+    assert sorted(found) == list(range(1, 9))
+    for i, r in found.items():
+        lost = len(docs[i][1].split()) - len(r.text.split())
+        assert 40 < lost <= 90 and r.text.startswith(plain(50 + i, 20 + 7 * i))
+
+
+def test_word_ids_equal_the_library():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, words = Tokenizer.from_file(file), packing.WordIds(file)
+    rnd = random.Random(6)
+    parts = ["river", "ING", "É", "é", "e\u0301", "ß", "ª", "µ", "Σ", "İ", "日本", "'s", "'", ",", ".", "!?", "7", "42", "-",
+             " ", "\n", "\u00a0", "\u2028", "<|endoftext|>", "ÿ", "×", "\x1c", "\x85"]
+    for _ in range(5000):
+        text = "".join(rnd.choice(parts) for _ in range(rnd.randrange(9)))
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.text(text.encode()), "<u4").tolist() == want, text
+
+
 def test_checksums_of_the_jobs(spark, sf0001):
     """The stored-table jobs give one row per document, with digests of the real text."""
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
