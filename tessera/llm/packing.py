@@ -70,14 +70,20 @@ class WordIds(dict):
         letters, sign = (text[:-1], text[-1]) if text[-1] in self.signs else (text, "")
         # Latin-1 letters are single code points in every normal form, and so are their small forms.
         if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
-            merged = self.merge(letters.lower().translate(self.byte_signs))
-            found = array("I", [t.id for t in merged]).tobytes() + self.signs[sign]
+            found = self.get(word[:-1]) if sign else None
+            if found is None:
+                letters = letters.lower()
+                merged = self.merge(letters if letters.isascii() else letters.translate(self.byte_signs))
+                found = array("I", [t.id for t in merged]).tobytes()
+            found += self.signs[sign]
         else:
             found = self.encoded(text)
         self[word] = found
         return found
 
     def text(self, text: bytes) -> bytes:
+        if b"<|" not in text:  # special tokens are told by their case
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.split()))
 
 
