@@ -236,7 +236,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: how many of each base kind, and where all of them are."""
     found = secrets(table(spark, folder, "documents"))
     base = [r.kind for r in BASE_RULES]
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts,
                         F.sha2(_listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
                         _listed(F.col("secrets")).alias("spans"))

@@ -161,6 +161,18 @@ def test_secrets(spark):
     assert len(found) == len({i for i, _ in docs}) - 2 and not any(found.values())
 
 
+def test_secrets_of_stored_documents(spark, sf0001):
+    docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    patterns = {"assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                "access": "(AKIA[A-Z0-9]+)", "hex": "([0-9a-f]+)"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    for r in secret_scan.document_secrets(spark, sf0001).collect():
+        want = sorted((m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, p) in enumerate(patterns.items())
+                      for m in re.finditer(p, docs[r.doc_id]) if len(m[1]) >= least[kind])
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(n == k for _, n, _ in want) for k in range(3)]
+        assert r.base_sha256 == hashlib.sha256(",".join(s for *_, s in want).encode()).hexdigest()
+
+
 def test_scanner_equals_regular_expressions():
     scanner = secret_scan.Scanner(secret_scan.BASE_RULES)
     keys = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
