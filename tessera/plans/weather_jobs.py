@@ -84,7 +84,7 @@ def split_valid_dates(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def weather_invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine readings whose date does not exist; valid rows go to the clean table.
+    """Quarantine readings whose date does not exist; valid rows go to the clean table, ``checked/valid=true``.
 
     Both outputs come from one pass: rows are tagged, written once
     partitioned by the tag, and each table is a folder of that write.
@@ -94,9 +94,7 @@ def weather_invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("valid", W.is_valid_date())
     tagged.write.mode("overwrite").partitionBy("valid").parquet(ws.path("checked"))
     checked = spark.read.schema(tagged.schema).parquet(ws.path("checked"))
-    is_valid = F.col("valid")
-    checked.where(is_valid).drop("valid").write.mode("overwrite").parquet(ws.path("clean"))
-    quarantine = checked.where(~is_valid).drop("date", "valid")
+    quarantine = checked.where(~F.col("valid")).drop("date", "valid")
     return quarantine.select(*[f.name for f in WEATHER_WITH_ADDRESS_SCHEMA.fields])
 
 
