@@ -10,6 +10,10 @@ The weights are fitted so that these document probabilities match the
 document labels; the sentence probabilities then show where the offence is.
 A word is described by itself and its first letters, which lets inflected
 forms that the sample lacks share what their stem has taught.
+
+In a verdict only sentences clearly above the neutral level count. Otherwise
+the faint probabilities of neutral sentences would add up, and any text would
+be toxic if only it were long enough.
 """
 
 from __future__ import annotations
@@ -60,6 +64,17 @@ class ToxicityModel:
         return [(m.start(), m.end(), self.bias + sum(map(words.__getitem__, set(WORD.findall(m[0].lower())))))
                 for m in SENTENCE.finditer(text)] or [(0, 0, self.bias)]
 
+    def probability(self, odds: np.ndarray) -> float:
+        """Of a document whose sentences have these log odds, whatever their number.
+
+        All neutral sentences together count as one. Others count by what they
+        have above it, from the middle between neutral and even odds on: common
+        words may have small weights by chance, which must not add up either.
+        """
+        neutral = np.logaddexp(0, self.bias)
+        above = np.logaddexp(0, odds[odds > max(self.bias, self.bias / 2)]) - neutral
+        return float(-np.expm1(-neutral - above.sum()))
+
 
 def _instances(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """Feature ids, the sentence of each, the document of each sentence, and the features."""
@@ -160,8 +175,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> Data
             rows = []
             for raw in texts:
                 found = model.sentence_scores(raw.decode("utf-8", "replace"), words)
-                odds = np.array([o for _, _, o in found])
-                p = float(-np.expm1(-np.logaddexp(0, odds).sum()))
+                p = model.probability(np.array([o for _, _, o in found]))
                 rows.append((p, int(p >= threshold),
                              [{"start": a, "end": b, "probability": float(1 / (1 + np.exp(-o)))}
                               for a, b, o in found if o > 0]))

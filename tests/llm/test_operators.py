@@ -216,6 +216,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert untaught.count() == docs.count() and not untaught.where("predicted = 1").count()
 
 
+def test_length_alone_is_not_toxic(spark):
+    # Invented insults.
+    texts = [prose(i, 60) + " you snarking fool." * (i % 4 == 0) for i in range(600)]
+    model = toxicity.fit(texts, [int(i % 4 == 0) for i in range(600)])
+    long = prose(7, 240_000)
+    docs = frame(spark, [(1, long), (2, long + " you snarking fool. " + long), (3, texts[4]), (4, texts[5])])
+    assert rows(toxicity.score(docs, model), "doc_id", "predicted") == [(1, 0), (2, 1), (3, 1), (4, 0)]
+    faint = toxicity.ToxicityModel(-8.0, {f"{w}$": 0.1 for w in WORDS})
+    for untold in (faint, toxicity.fit([], [])):
+        assert not toxicity.score(docs, untold).where("predicted = 1").count()
+
+
 def test_licenses(spark):
     docs = [*ODD, (9, prose(3, 90) + "\nLicensed under the Apache License, Version 2.0.\n" + prose(4, 20)),
             (10, "permission is hereby granted to everyone"), (11, license_scan.NOTICES[2][2].replace("Software", "Library"))]
