@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import ROWS_AT_A_TIME, drop_ids, spaced, table, text_bytes, words_of
+from .common import ROWS_AT_A_TIME, drop_judged, spaced, table, text_bytes, words_of
 
 SHINGLE = 5
 #: Bits in which the fingerprints of a window and an item may differ.
@@ -199,7 +199,7 @@ def _search(items: list[tuple[object, str]], similarity: float, out: T.StructTyp
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    return drop_ids(docs, leaks(docs, items))
+    return drop_judged(docs, lambda rows: leaks(rows, items))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,44 @@ def drop_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     return docs.join(ids.select(key).distinct().hint("shuffle_hash"), key, "left_anti")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key ``_row`` of id and text, never null and sorted by id, missing ids last.
+
+    It tells apart rows that share an id or have none. Only rows that repeat
+    both id and text have the same key.
+    """
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                            F.md5(text_bytes()).alias("digest")))
+
+
+def drop_judged(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` returns, each judged by its own text.
+
+    ``rejected`` gets the key of each row as ``doc_id``, and its ``text``.
+    """
+    rows = keyed(docs)
+    bad = rejected(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return drop_ids(rows, bad.select(F.col("doc_id").alias("_row")), "_row").select(docs.columns)
+
+
+def first_rows(docs: DataFrame, group: Callable[[DataFrame], DataFrame], first: str) -> DataFrame:
+    """One row of ``docs`` for each group: the one with the smallest id.
+
+    ``group`` gets the key of each row as ``doc_id``, and its ``text``; it
+    returns every ``doc_id`` with the smallest of its group as ``first``.
+    """
+    rows = keyed(docs)
+    found = group(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), (F.col("doc_id") == F.col(first)).alias("_is_first"))
+    again = reliable_checkpoint(found.where("_is_first").groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
+                                .where("_n > 1").select("_row"))
+    single = drop_ids(rows, found.where("NOT _is_first").select("_row").union(again), "_row").select(docs.columns)
+    # Only rows delivered repeatedly are brought together, to leave one of each.
+    repeated = mark_members(rows, again, ["_row"], "_again").where("_again").dropDuplicates(["_row"]) \
+        .join(again, "_row", "left_semi").select(docs.columns)
+    return single.union(repeated)
+
+
 def mark_members(rows: DataFrame, members: DataFrame, key: list[str], name: str) -> DataFrame:
     """``rows`` with a flag ``name``: true for all whose ``key`` is in ``members``.
 
@@ -101,4 +139,5 @@ def words_of(text: bytes) -> list[bytes]:
     return spaced(lower).split()
 
 
-__all__ = ["drop_ids", "map_texts", "mark_members", "reliable_checkpoint", "spaced", "table", "text_bytes", "words_of"]
+__all__ = ["drop_ids", "drop_judged", "first_rows", "keyed", "map_texts", "mark_members", "reliable_checkpoint", "spaced",
+           "table", "text_bytes", "words_of"]

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import drop_ids, mark_members, reliable_checkpoint, table
+from .common import first_rows, mark_members, reliable_checkpoint, table
 
 #: Characters of a text that the second refinement looks at.
 PREFIX_CHARS = 200
@@ -60,7 +60,7 @@ def copies(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct normalised text, the one with the smallest id."""
-    return drop_ids(docs, copies(docs.select("doc_id", "text")).where("NOT kept"))
+    return first_rows(docs, copies, "keep_id")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import components
-from .common import drop_ids, map_texts, reliable_checkpoint, table
+from .common import first_rows, map_texts, reliable_checkpoint, table
 
 BITS = 64
 #: Buckets with more fingerprints than this are dealt out again by finer keys.
@@ -152,7 +152,7 @@ def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    return drop_ids(docs, near_copies(docs, shingle, radius).where("doc_id <> component_id"))
+    return first_rows(docs, lambda rows: near_copies(rows, shingle, radius), "component_id")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

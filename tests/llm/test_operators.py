@@ -48,7 +48,7 @@ def test_exact_copies(spark):
          (5, 5, 1, True), (6, 6, 2, True), (7, 6, 2, False), (8, 8, 1, True)], key=repr)
     left = exact_copies.without_copies(frame(spark, ODD))
     assert left.columns == ["doc_id", "text", "length", "_text", "kept"]
-    assert rows(left, "doc_id") == sorted([(1,), (3,), (4,), (4,), (None,), (5,), (6,), (8,)], key=repr)
+    assert rows(left, "doc_id") == sorted([(1,), (3,), (4,), (None,), (5,), (6,), (8,)], key=repr)
     assert exact_copies.copies(frame(spark, []).select("doc_id", "text")).collect() == []
 
 

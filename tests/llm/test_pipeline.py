@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tessera.llm import benchmark_leaks, exact_copies, near_copies, toxicity
+from tessera.llm.common import drop_judged
 
 
 def test_stages_filter_and_pack(spark, sf0001, tmp_path):
@@ -16,3 +18,22 @@ def test_stages_filter_and_pack(spark, sf0001, tmp_path):
         size = docs.count()
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.select("doc_id").distinct().count() == size
+
+
+def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark):
+    # Made-up texts; rows share an id, have none, or are delivered twice.
+    item, other = " ".join(f"item{i}" for i in range(30)), " ".join(f"other{i}" for i in range(30))
+    docs = spark.createDataFrame([(None, item), (None, item), (None, other), (1, item), (1, other), (1, other), (2, "last")],
+                                 "doc_id long, text string")
+
+    def left(found):
+        return sorted(((r.doc_id, r.text) for r in found.collect()), key=repr)
+
+    once = sorted([(1, item), (1, other), (2, "last")], key=repr)
+    assert left(exact_copies.without_copies(docs)) == once
+    assert left(near_copies.without_near_copies(docs)) == once
+    clean = sorted([(None, other), (1, other), (1, other), (2, "last")], key=repr)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert left(benchmark_leaks.without_leaks(docs, items)) == clean
+    model = toxicity.ToxicityModel(-5.0, {"item3$": 9.0})
+    assert left(drop_judged(docs, lambda rows: toxicity.score(rows, model).where("predicted = 1"))) == clean
