@@ -30,11 +30,10 @@ def normalised(text: str = "text") -> Column:
 def copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """The columns of ``docs`` but its text, then ``keep_id, group_size, kept``.
 
-    ``docs`` has an integer ``doc_id``. Of rows whose normalised texts are
-    equal, the one with the smallest ``doc_id`` stays, and ``group_size``
-    counts them all. Rows that repeat an id and its text are one document
-    delivered twice: all of them carry that id as ``keep_id``. A row without
-    an id stays only where its whole group has none.
+    Of rows whose normalised texts are equal, exactly one stays, one with the
+    smallest ``doc_id``, and ``group_size`` counts them all. That holds for
+    rows that repeat an id and its text, too. A row without an id stays only
+    where its whole group has none.
     """
     carried = [c for c in docs.columns if c != text]
     begun = docs.withColumns({"_norm": normalised(text)}).withColumns(
@@ -47,15 +46,15 @@ def copies(docs: DataFrame, text: str = "text") -> DataFrame:
     hashed = mark_members(begun, same_start, ["_length", "_prefix"], "_shared") \
         .withColumn("_full", F.when(F.col("_shared"), F.sha2("_norm", 256)))
     # Documents that no other can equal get a key of their own, so they don't meet in one partition.
-    rows = reliable_checkpoint(hashed.select(*carried, "_full", F.coalesce(
+    rows = reliable_checkpoint(hashed.select(*carried, "_full", F.monotonically_increasing_id().alias("_number"), F.coalesce(
         "_full", F.concat(F.lit("alone "), F.col("doc_id").cast("string")), F.lit("alone")).alias("_key")))
     # Stored, so that the join deals out both sides itself and can split the rows of a very large group.
     groups = reliable_checkpoint(rows.where(F.col("_full").isNotNull()).groupBy("_key").agg(
-        F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_size")))
-    keep = F.when(F.col("_size").isNull(), F.col("doc_id")).otherwise(F.col("_first"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", "_number")).alias("_first"), F.count(F.lit(1)).alias("_size")))
+    keep = F.when(F.col("_size").isNull(), F.col("doc_id")).otherwise(F.col("_first.doc_id"))
     return rows.join(groups, "_key", "left").select(
         *carried, keep.alias("keep_id"), F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep).alias("kept"))
+        F.coalesce(F.col("_number") == F.col("_first._number"), F.lit(True)).alias("kept"))
 
 
 def without_copies(docs: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def rows(df, *columns):
 def test_exact_copies(spark):
     found = exact_copies.copies(frame(spark, ODD).select("doc_id", "text"))
     assert rows(found, "doc_id", "keep_id", "group_size", "kept") == sorted(
-        [(1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True), (4, 4, 2, True), (4, 4, 2, True), (None, None, 1, True),
+        [(1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True), (4, 4, 2, True), (4, 4, 2, False), (None, None, 1, True),
          (5, 5, 1, True), (6, 6, 2, True), (7, 6, 2, False), (8, 8, 1, True)], key=repr)
     left = exact_copies.without_copies(frame(spark, ODD))
     assert left.columns == ["doc_id", "text", "length", "_text", "kept"]
