@@ -28,7 +28,7 @@ from .common import map_texts, table
 #: How the vocabularies read here cut a text into pre-tokens.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pre-tokens of up to so many characters are remembered, and so many of them.
-SHORT, REMEMBERED = 40, 300_000
+SHORT, REMEMBERED = 40, 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,54 +37,72 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class PairTree:
-    """The ranks of pairs of parts, by the byte position where each pair begins.
+#: In a segment tree: no pair begins here.
+NONE = 1 << 62
 
-    Ranks and positions are one number, ``rank * size + position``, so that the
-    smallest is the leftmost pair of the lowest rank.
-    """
 
-    def __init__(self, ranks: list[int | None]):
-        self.size = 1 << max(len(ranks) - 1, 0).bit_length()
-        self.none = 1 << 62
-        leaves = [self.none if r is None else r * self.size + i for i, r in enumerate(ranks)]
-        self.nodes = [self.none] * self.size + leaves + [self.none] * (self.size - len(leaves))
-        for i in range(self.size - 1, 0, -1):
-            self.nodes[i] = min(self.nodes[2 * i], self.nodes[2 * i + 1])
-
-    def first(self) -> int | None:
-        """Where the next pair to merge begins."""
-        return None if self.nodes[1] == self.none else self.nodes[1] % self.size
-
-    def update(self, position: int, rank: int | None) -> None:
-        nodes, at = self.nodes, position + self.size
-        nodes[at] = self.none if rank is None else rank * self.size + position
-        while at > 1:
-            at >>= 1
-            least = min(nodes[2 * at], nodes[2 * at + 1])
-            if nodes[at] == least:
-                break
-            nodes[at] = least
+def pair_tree(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Segment tree over the pairs of bytes of ``piece``, by where each begins.
+
+    Half of its nodes are leaves, node 1 is the root, and the nodes below node
+    i are 2i and 2i + 1. A pair's rank and position are one number, rank times
+    the number of leaves plus position, so that the smallest is the leftmost
+    pair of the lowest rank.
+    """
+    size = 1 << (len(piece) - 1).bit_length()
+    found = [ranks.get(piece[i:i + 2]) for i in range(len(piece) - 1)]
+    nodes = [NONE] * size + [NONE if r is None else r * size + i for i, r in enumerate(found)]
+    nodes += [NONE] * (2 * size - len(nodes))
+    for i in range(size - 1, 0, -1):
+        left, right = nodes[2 * i], nodes[2 * i + 1]
+        nodes[i] = left if left < right else right
+    return nodes
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token. Every single byte must have a rank."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))  # neighbours of the part that begins at a position
-    pairs = PairTree([*(ranks.get(piece[i:i + 2]) for i in range(n - 1)), None])
-    while (at := pairs.first()) is not None:
+    n, rank_of, nodes = len(piece), ranks.get, pair_tree(piece, ranks)
+    size = len(nodes) // 2
+    # Where the parts behind and before the one that begins at a position begin.
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    while (node := nodes[1]) != NONE:
+        at = node % size
         gone = after[at]
         end = after[at] = after[gone]
-        pairs.update(gone, None)
+        # No pair begins inside the merged one. Its own value still is the smallest, so this can't reach the root.
+        node, least = gone + size, NONE
+        while nodes[node] != least:
+            nodes[node] = least
+            other = nodes[node ^ 1]
+            least = other if other < least else least
+            node >>= 1
+        # The pair that begins with the merged one.
+        rank = None
         if end < n:
             before[end] = at
-            pairs.update(at, ranks.get(piece[at:after[end]]))
-        else:
-            pairs.update(at, None)
+            rank = rank_of(piece[at:after[end]])
+        node, least = at + size, NONE if rank is None else rank * size + at
+        nodes[node] = least
+        while node > 1:
+            other = nodes[node ^ 1]
+            least = other if other < least else least
+            node >>= 1
+            nodes[node] = least
+        # The pair that ends with it.
         if at:
-            pairs.update(before[at], ranks.get(piece[before[at]:end]))
+            first = before[at]
+            rank = rank_of(piece[first:end])
+            node, least = first + size, NONE if rank is None else rank * size + first
+            nodes[node] = least
+            while node > 1:
+                other = nodes[node ^ 1]
+                least = other if other < least else least
+                node >>= 1
+                if nodes[node] == least:
+                    break
+                nodes[node] = least
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at:after[at]]])
@@ -140,8 +158,10 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
         for batch in batches:
             made = []
             for ids in batch.column("ids"):  # one text at a time, as ids take more room as Python objects
-                found = list(map(tokens.get, ids.values.to_numpy(zero_copy_only=False).tolist())) if ids.is_valid else [None]
-                made.append(None if None in found else b"".join(found))
+                try:
+                    made.append(b"".join(map(tokens.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist())))
+                except (AttributeError, KeyError):  # null ids, or one that is unknown
+                    made.append(None)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, pa.binary())], names)
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("bytes", T.BinaryType())]))
