@@ -158,19 +158,53 @@ def top_words(lines: DataFrame, k: int = 100, text_col: str = "line") -> DataFra
     return counts.orderBy(F.desc("n"), F.asc("word")).limit(k).select("word", F.col("n").alias("n_est"))
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """``word, line_id, file_path, line_no, n``: which lines hold a lower-cased word, and how often.
+
+    Rows of one ``line_id`` are copies of a line and count once. Removing them
+    brings the rows of a line together, so counting needs no further shuffle.
+    """
+    words = lower_tokens(dedup_lines(lines), keep=["line_id", "file_path", "line_no"])
+    return words.groupBy("word", "line_id", "file_path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+
+
+def find_word(index: DataFrame, word: str) -> DataFrame:
+    """Rows of a :func:`word_index` for one word, in any case.
+
+    The condition reaches the scan: of an index stored clustered by word, only
+    the files and row groups whose range of words covers it are read.
+    """
+    return index.where(F.col("word") == lower_full(F.lit(word)))
+
+
+def key_terms(counts: DataFrame, k: int = 10, file_col: str = "file_path") -> DataFrame:
+    """``file_path, rank, word, n, n_files, score``: the ``k`` words that set each file apart.
+
+    ``counts`` has the occurrences ``n`` of each word in each file, and should
+    be stored, as it is read three times. A word's score is its ``n`` times the logarithm
+    of all files over those that hold it. Words of every file are left out,
+    which takes the most frequent ones out of the join as well.
+    """
+    files = counts.select(file_col).distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < files)
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(float(files)) / F.col("n_files")))
+    ranked = top_k_per_group(scored, [file_col], [F.desc(F.round("score", 6)), F.asc("word")], k)
+    return ranked.select(file_col, "rank", "word", "n", "n_files", "score")
+
+
 def bigram_counts(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """``first, second, n``: adjacent lower-cased word pairs within a line.
 
     A line of k tokens gives k-1 pairs (never all pairs); the count is a
     partial aggregate, so frequent pairs combine map-side.
     """
-    words = F.transform(word_tokens(text_col), lambda t: lower_full(t))
-    n = F.size(words)
-    pairs = F.arrays_zip(F.slice(words, 1, F.greatest(n - 1, F.lit(0))),
-                         F.slice(words, 2, F.greatest(n - 1, F.lit(0))))
-    exploded = lines.select(F.explode(pairs).alias("_p"))
-    cols = exploded.select(F.col("_p").getField("0").alias("first"), F.col("_p").getField("1").alias("second"))
-    return cols.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    # Spark would put the token expression in the place of every later use of it, and so search each line again
+    # and again; exploding a one-element array makes it a column of its own.
+    lowered = F.transform(word_tokens(text_col), lambda t: lower_full(t))
+    words = lines.select(F.explode(F.array(lowered)).alias("_words")).where(F.size("_words") > 1)
+    exploded = words.select("_words", F.posexplode(F.slice("_words", 2, F.size("_words") - 1)).alias("_at", "second"))
+    pairs = exploded.select(F.col("_words")[F.col("_at")].alias("first"), "second")
+    return pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
 
 
 def dedup_lines(lines: DataFrame, id_col: str = "line_id") -> DataFrame:

@@ -59,6 +59,40 @@ def station_year_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("station_number", "year").agg(F.count(F.lit(1)).alias("n"))
 
 
+def warming_trend(df: DataFrame) -> DataFrame:
+    """``station_number, n_rows, first_year, last_year, trend``: degrees per decade of the daily high.
+
+    Least squares with a constant for each calendar month and one slope over
+    the years for all of them. Such a slope is the sum of the months' own
+    sums of products over that of their squares, each around the month's
+    means, and those merge: rows are reduced to one per station and month
+    before they are shuffled. The trend is NULL where no month has two years.
+    """
+    used = df.where(F.col("month").between(1, 12) & F.col("max_temperature").isNotNull())
+    monthly = used.groupBy("station_number", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.min("year").alias("first"), F.max("year").alias("last"),
+        F.regr_sxx("max_temperature", "year").alias("squares"), F.regr_sxy("max_temperature", "year").alias("products"))
+    slope = F.sum("products") / F.sum("squares")
+    return monthly.groupBy("station_number").agg(
+        F.sum("n").alias("n_rows"), F.min("first").alias("first_year"), F.max("last").alias("last_year"),
+        F.when(F.max(F.col("last") > F.col("first")), F.round(10 * slope, 6)).alias("trend"))
+
+
+def monthly_anomalies(df: DataFrame, first: int = 1991, last: int = 2020) -> DataFrame:
+    """``station_number, year, month, mean_max, normal, n_years, anomaly``.
+
+    A month's normal is the mean over the years ``first`` to ``last`` of the
+    station's means for that calendar month, NULL if there are none. The
+    window runs over monthly means, so it holds a row for each year at most.
+    """
+    used = df.where(F.col("month").between(1, 12) & F.col("max_temperature").isNotNull())
+    means = used.groupBy("station_number", "year", "month").agg(F.avg("max_temperature").alias("mean_max"))
+    reference = F.when(F.col("year").between(first, last), F.col("mean_max"))
+    years = Window.partitionBy("station_number", "month")
+    return means.select("*", F.avg(reference).over(years).alias("normal"), F.count(reference).over(years).alias("n_years")) \
+        .withColumn("anomaly", F.col("mean_max") - F.col("normal"))
+
+
 def temperature_quantiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of the daily high per station.
 

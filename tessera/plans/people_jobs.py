@@ -253,7 +253,7 @@ def people_hourly_by_recorded_time(spark: SparkSession, folder: str) -> DataFram
         > F.lit(TM.MICROS_PER_HOUR),
     })
     TB.insert_rows(spark, target, rows.where(~F.col("late")))
-    TB.insert_rows(spark, target, rows.where(F.col("late")))
+    TB.insert_rows(spark, target, rows.where(F.col("late")), scattered=True)
     return spark.table(target).select("name", "age", "dob", "recorded_at", "pt", "late")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import text as T
 from ..session import new_workspace, read_table
-from ..sources.tables import save_table
+from ..sources.tables import Layout, save_table
 from ..sources.text import materialize, read_lines, read_tagged_lines, write_lines
 
 # DuckDB spelling of the tokens and of the full lower-case mapping: DuckDB's
@@ -215,6 +215,41 @@ GROUP BY file_path
 """
 
 
+def word_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store which lines hold each word, clustered by word for look-ups with ``find_word``."""
+    ws = new_workspace(spark, "word_search_index")
+    return save_table(T.word_index(_lines(spark, folder)), ws.table("words"), path=ws.path("words"),
+                      layout=Layout(cluster_by=("word",)))
+
+
+WORD_SEARCH_INDEX_SQL = f"""
+SELECT {_LOWER_SQL.format(x='t')} AS word, line_id, file_path, line_no, count(*) AS n
+FROM (SELECT {_TOKENS_SQL} AS t, line_id, file_path, line_no
+      FROM (SELECT DISTINCT line_id, file_path, line_no, line FROM book_lines))
+GROUP BY ALL
+"""
+
+
+def file_key_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each file apart from the others."""
+    ws = new_workspace(spark, "file_key_terms")
+    return T.key_terms(materialize(T.word_count_per_file(_lines(spark, folder)), ws.path("counts")))
+
+
+FILE_KEY_TERMS_SQL = f"""
+WITH counts AS (
+  SELECT file_path, {_LOWER_SQL.format(x='t')} AS word, count(*) AS n
+  FROM (SELECT {_TOKENS_SQL} AS t, file_path FROM book_lines) GROUP BY ALL),
+scored AS (
+  SELECT *, n * ln((SELECT count(DISTINCT file_path) FROM counts) / n_files) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM counts)
+  WHERE n_files < (SELECT count(DISTINCT file_path) FROM counts))
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank,
+       word, n, n_files, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
 def word_bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of adjacent lower-cased word pairs within a line."""
     return T.bigram_counts(_lines(spark, folder))

@@ -106,6 +106,39 @@ WHERE NOT coalesce(month BETWEEN 1 AND 12 AND day >= 1 AND day <= CASE
 """
 
 
+def weather_warming_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each station warms or cools, in degrees per decade, without the seasons."""
+    return W.warming_trend(_weather(spark, folder))
+
+
+WEATHER_WARMING_TREND_SQL = """
+SELECT station_number, CAST(sum(n) AS BIGINT) AS n_rows, min(first) AS first_year, max(last) AS last_year,
+       CASE WHEN bool_or(last > first) THEN round(10 * sum(products) / sum(squares), 6) END AS trend
+FROM (SELECT station_number, count(*) AS n, min(year) AS first, max(year) AS last,
+             regr_sxx(max_temperature, year) AS squares, regr_sxy(max_temperature, year) AS products
+      FROM weather_daily WHERE month BETWEEN 1 AND 12 AND max_temperature IS NOT NULL
+      GROUP BY station_number, month)
+GROUP BY station_number
+"""
+
+
+def weather_monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """How much warmer or colder each month was than the station's normal of 1991 to 2020."""
+    return W.monthly_anomalies(_weather(spark, folder))
+
+
+WEATHER_MONTHLY_ANOMALIES_SQL = """
+WITH means AS (
+  SELECT station_number, year, month, avg(max_temperature) AS mean_max FROM weather_daily
+  WHERE month BETWEEN 1 AND 12 AND max_temperature IS NOT NULL GROUP BY ALL),
+normals AS (
+  SELECT station_number, month, avg(mean_max) AS normal, count(*) AS n_years FROM means
+  WHERE year BETWEEN 1991 AND 2020 GROUP BY ALL)
+SELECT station_number, year, month, mean_max, normal, coalesce(n_years, 0) AS n_years, mean_max - normal AS anomaly
+FROM means LEFT JOIN normals USING (station_number, month)
+"""
+
+
 def approx_station_temp_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of the daily high per station."""
     return W.temperature_quantiles(_weather(spark, folder))

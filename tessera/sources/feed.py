@@ -11,10 +11,11 @@ to the lines, so no file is ever gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import WHITE_SPACE_CLASS
+from ..session import new_workspace
 
 # Typed weather columns of a delivered line, in file order.
 INTEGER_FIELDS = ("station_number", "year", "month", "day")
@@ -57,10 +58,10 @@ def _only_value(line: Column) -> Column:
 
     The parser stops after the first value. What may follow one inside an
     array can't follow one inside an object, so a line that parses within both
-    is a single value.
+    is a single value. It is taken from the object.
     """
     inside = [F.try_parse_json(F.concat(F.lit(a), line, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
-    return F.when(inside[0].isNotNull() & inside[1].isNotNull(), F.try_parse_json(line))
+    return F.when(inside[0].isNotNull(), F.try_variant_get(inside[1], "$.v", "variant"))
 
 
 def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -173,14 +174,25 @@ def _numbered_lines(raw: DataFrame) -> DataFrame:
     return exploded.select("feed_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def read_delivered_files(spark, path: str) -> DataFrame:
-    """Lines of the delivered files under ``path``, numbered per file.
+def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """``feed_file, line_no, line``: the lines of a file, or of all files below a folder.
 
-    Each file is read whole (one task per file, as a delivery is the unit
-    of acceptance), then split into numbered lines.
+    A large file is read by several tasks, each of which knows only where its
+    block begins. So the lines are stored with their block, the lines of each
+    block are counted, and the counts of the blocks before it give every line
+    its number in the file.
     """
-    raw = spark.read.text(path, wholetext=True)
-    return _numbered_lines(raw.select(F.input_file_name().alias("feed_file"), "value"))
+    # Only a newline ends a line: a carriage return before it stays, and the CSV rules remove it.
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+    stored = new_workspace(spark, "delivered_files").path("lines")
+    raw.select(F.col("_metadata.file_path").alias("feed_file"), F.col("_metadata.file_block_start").alias("_block"),
+               F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")).write.parquet(stored)
+    lines = spark.read.parquet(stored)
+    blocks = lines.groupBy("feed_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("feed_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("feed_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(starts, ["feed_file", "_block"]).select(
+        "feed_file", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
 
 def delivered_files_stream(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -28,6 +29,10 @@ LAYOUT_PROPERTY = "tessera.layout"
 HOUR_PARTITION_COLUMN = "_pt_hour"
 INGEST_TIME_COLUMNS = ("_PARTITIONTIME", "ZONE_PARTITIONTIME")
 
+# A task that writes into many partitions gets so many of them, or so many rows, before another one helps.
+PARTITIONS_PER_TASK = 32
+ROWS_PER_TASK = 4_000_000
+
 # Range partition labels for values outside the range and for NULL.
 OUT_OF_RANGE_LABEL = "__UNPARTITIONED__"
 NULL_LABEL = "__NULL__"
@@ -196,22 +201,37 @@ def distribute_for_write(df: DataFrame, layout: Layout) -> DataFrame:
     return df
 
 
+def distribute_scattered(df: DataFrame, layout: Layout) -> DataFrame:
+    """Spread a few rows for each of many partitions over write tasks by the number of partitions.
+
+    By their size alone such rows would go to a single task, which then writes
+    one small file after another. Ranges of partitions go to one task each, and
+    a partition with very many rows is split by a hash of its rows.
+    """
+    parts = layout.partition_columns()
+    n, rows = df.groupBy(*parts).count().agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
+    tasks = 1 + max(n // PARTITIONS_PER_TASK, rows // ROWS_PER_TASK)
+    return df.repartitionByRange(tasks, *parts, F.xxhash64(*df.columns)).sortWithinPartitions(*parts)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast ``df``'s columns, by name, into ``schema``'s order and types."""
     return df.select(*[F.col(_quote(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def insert_rows(spark: SparkSession, name: str, df: DataFrame, overwrite: bool = False,
-                ingest_ts: Column | None = None) -> None:
+                ingest_ts: Column | None = None, scattered: bool = False) -> None:
     """Append (or overwrite) ``df`` into the table, matching columns by name.
 
     ``ingest_ts`` stamps hourly ingestion-time tables; one value per write,
-    the current time by default.
+    the current time by default. ``scattered`` rows are few in each of many
+    partitions, as those that arrive late are.
     """
     layout = table_layout(spark, name)
     target = spark.table(name).schema
     rows = conform(_with_layout_columns(df, layout, ingest_ts), target)
-    distribute_for_write(rows, layout).write.insertInto(name, overwrite=overwrite)
+    distribute = distribute_scattered if scattered and layout.partition_columns() else distribute_for_write
+    distribute(rows, layout).write.insertInto(name, overwrite=overwrite)
     spark.catalog.refreshTable(name)
 
 
@@ -236,21 +256,34 @@ def first_arrivals(df: DataFrame, id_col: str, order_cols: Sequence[str]) -> Dat
     return df.groupBy(id_col).agg(first.alias("_first")).select(id_col, *[F.col("_first")[c].alias(c) for c in cols])
 
 
+def absent_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` no stored row has.
+
+    The stored keys are first reduced to those that ``rows`` have as well. If
+    Spark knows ``rows`` to be small, because they are cached or lie in files,
+    it sends them to the tasks that scan the keys, so that a small batch
+    doesn't shuffle all keys of a large table.
+    """
+    keys = list(keys)
+    known = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
+    return rows.join(known, keys, "left_anti")
+
+
 def idempotent_append(spark: SparkSession, name: str, df: DataFrame, id_col: str,
                       order_cols: Sequence[str], ingest_ts: Column | None = None) -> None:
     """Append rows whose id is not yet in the table; re-sent ids add nothing.
 
     Within the incoming rows the first arrival per id (by ``order_cols``)
-    wins; ids already stored are removed with a left-anti join on the id
-    column only (column pruning keeps the scan of the table narrow).
-    Existing rows are never rewritten. Assumes one writer at a time.
+    wins. Existing rows are never rewritten. Assumes one writer at a time.
     """
-    if df.where(F.col(id_col).isNull()).limit(1).count() > 0:
-        raise ValueError(f"idempotent_append needs a non-NULL {id_col} in every row")
-    incoming = first_arrivals(df, id_col, order_cols)
-    stored_ids = spark.table(name).select(id_col)
-    new_rows = incoming.join(stored_ids, on=id_col, how="left_anti")
-    insert_rows(spark, name, new_rows, ingest_ts=ingest_ts)
+    incoming = first_arrivals(df, id_col, order_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, ids = incoming.agg(F.count(F.lit(1)), F.count(id_col)).first()
+        if rows > ids:
+            raise ValueError(f"idempotent_append needs a non-NULL {id_col} in every row")
+        insert_rows(spark, name, absent_rows(incoming, spark.table(name), [id_col]), ingest_ts=ingest_ts)
+    finally:
+        incoming.unpersist()
 
 
 def sql_insert(spark: SparkSession, name: str, df: DataFrame) -> None:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions import temporal as TM
 from tessera.plans import people_jobs as M
@@ -163,3 +164,32 @@ def test_existing_hourly_table_is_read_as_it_is(spark, tmp_path):
 def test_empty_filter_fails_before_anything_is_read(spark, tmp_path):
     with pytest.raises(ValueError, match="filter"):
         M.people_guarded_scan(spark, str(tmp_path / "no-such-folder"), time_filter=TimeFilter())
+
+
+def test_small_batch_does_not_shuffle_stored_ids(spark, tmp_path):
+    stored = spark.range(200_000).withColumnRenamed("id", "row_id")
+    stored.write.parquet(str(tmp_path / "stored"))
+    batch = spark.createDataFrame([(5,), (200_001,), (200_002,)], "row_id long").cache()
+    batch.count()
+    new = TB.absent_rows(batch, spark.read.parquet(str(tmp_path / "stored")), ["row_id"])
+    assert sorted(r[0] for r in new.collect()) == [200_001, 200_002]
+    plan = new._jdf.queryExecution().executedPlan()
+    scan = plan.toString().split("Exchange hashpartitioning")
+    # The scan of the stored ids meets the batch before anything is dealt out anew.
+    assert "BroadcastHashJoin" in plan.toString() and all("Scan parquet" not in s.split("BroadcastHashJoin")[0] for s in scan[1:])
+
+
+def test_scattered_rows_are_written_by_several_tasks(spark):
+    """Made-up late rows over many hours, with half of them in one."""
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = spark.createDataFrame([(i, start + dt.timedelta(hours=i % 300 if i % 2 else 0)) for i in range(3000)], "age long, at timestamp")
+    table = new_workspace(spark, "scattered").table("people")
+    TB.create_table(spark, table, rows.schema, TB.Layout(hourly="at"))
+    layout = TB.table_layout(spark, table)
+    spread = TB.distribute_scattered(rows.withColumn(TB.HOUR_PARTITION_COLUMN, TM.hour_key("at")), layout)
+    held = spread.groupBy(F.spark_partition_id()).agg(F.countDistinct(TB.HOUR_PARTITION_COLUMN), F.count("*")).collect()
+    assert len(held) >= 4 and max(r[2] for r in held) < 1500
+    TB.insert_rows(spark, table, rows, scattered=True)
+    assert sorted(r["age"] for r in spark.table(table).collect()) == list(range(3000))
+    TB.insert_rows(spark, table, rows.limit(0), scattered=True)
+    assert spark.table(table).count() == 3000

@@ -3,14 +3,17 @@ built here (including empty, blank and non-Latin lines)."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import text as T
 from tessera.plans import text_jobs as J
+from tessera.sources.tables import Layout, save_table
 
 from .compare import assert_same_bag, spark_bag
 from .conftest import duck
@@ -19,7 +22,7 @@ SQL_JOBS = [
     "lower_word_count", "case_word_count", "char_count_as_written", "short_words", "word_routing",
     "line_lengths", "non_empty_lines", "tokenize_lines", "file_line_stats", "word_count_per_file",
     "top_words_per_file", "word_document_frequency", "book_lines_dedup", "approx_distinct_words_per_file",
-    "word_bigram_counts",
+    "word_bigram_counts", "word_search_index", "file_key_terms",
 ]
 
 
@@ -29,7 +32,8 @@ def test_text_job_matches_sql(spark, sf001, name):
     assert_same_bag(getattr(J, name)(spark, sf001), con, getattr(J, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["lower_word_count", "tokenize_lines", "file_line_stats", "word_routing"])
+@pytest.mark.parametrize("name", ["lower_word_count", "tokenize_lines", "file_line_stats", "word_routing",
+                                  "word_bigram_counts", "word_search_index", "file_key_terms"])
 def test_text_job_on_odd_tables(spark, odd_dir, name):
     con = duck(odd_dir)
     assert_same_bag(getattr(J, name)(spark, odd_dir), con, getattr(J, name.upper() + "_SQL"))
@@ -113,3 +117,34 @@ def test_dedup_keeps_one_row_per_id(spark, odd_dir):
     out = J.book_lines_dedup(spark, odd_dir)
     raw = spark.read.parquet(f"{odd_dir}/book_lines.parquet")
     assert out.count() == raw.select("line_id").distinct().count()
+
+
+def test_word_index_look_up_reads_few_files(spark, tmp_path):
+    """A plain index of made-up lines agrees, and a rare word lies in few of the stored files."""
+    texts = [f"The {w}{i % 50} and the {w}{i % 7} river" for i, w in enumerate(["ash", "birch", "elm", "oak"] * 5000)]
+    lines = _lines(spark, texts).union(_lines(spark, texts[:100]))  # some lines arrive twice
+    plain = Counter((w.lower(), i) for i, text in enumerate(texts) for w in text.split())
+    index = save_table(T.word_index(lines).repartition(16), "word_index_look_up", str(tmp_path / "index"),
+                       Layout(cluster_by=("word",)))
+    for word in ("THE", "birch3", "absent"):
+        found = {(r["word"], r["line_id"]): r["n"] for r in T.find_word(index, word).collect()}
+        assert found == {k: n for k, n in plain.items() if k[0] == word.lower()}
+    assert index.count() == len(plain)
+    files = list((tmp_path / "index").glob("*.parquet"))
+    ranges = [pq.read_metadata(f).row_group(0).column(0).statistics for f in files]
+    assert len(files) >= 4 and sum(r.min <= "birch3" <= r.max for r in ranges) <= 2
+    assert "EqualTo(word,birch3)" in T.find_word(index, "Birch3")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_key_terms_against_plain_python(spark):
+    """Made-up files: one word in all of them, ties in the score, and a file without words."""
+    files = {"a": "sun sun sea sky sky", "b": "sun sea moon", "c": "sun moon star rain wind", "d": " . "}
+    lines = spark.createDataFrame([(f, w) for f, text in files.items() for w in text.split(" ")], "file_path string, line string")
+    words = {f: Counter(re.findall(r"\w+", text)) for f, text in files.items() if re.search(r"\w", text)}
+    want = []
+    for f, counts in words.items():
+        spread = {w: sum(w in other for other in words.values()) for w in counts}
+        scored = sorted((-round(n * math.log(len(words) / spread[w]), 6), w) for w, n in counts.items() if spread[w] < len(words))
+        want += [(f, rank, w, words[f][w], spread[w]) for rank, (_, w) in enumerate(scored[:3], 1)]
+    got = T.key_terms(T.word_count_per_file(lines), k=3).drop("score")
+    assert sorted(map(tuple, got.collect())) == sorted(want)

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tessera.operators import keyed as K
+from tessera.operators import weather as W
 from tessera.plans import weather_jobs as M
 from tessera.session import new_workspace
 from tessera.sources import tables as TB
@@ -124,3 +126,21 @@ def test_sequence_number_splits_equal_keys(spark):
     per_task = numbered.groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1
     assert sorted(r["seq"] for r in numbered.collect()) == list(range(1, 20001))
+
+
+def test_trend_equals_plain_regression(spark):
+    """Made-up readings with seasons and a drift, against least squares over all columns."""
+    rng = np.random.default_rng(4)
+    rows = [(s, int(y), int(m), 1, float(50 + 20 * math.sin(m) + s * 0.03 * (y - 1950) + rng.normal()))
+            for s in (1, 2, 3) for y, m in zip(rng.integers(1940, 2020, 400), rng.integers(1, 13, 400))]
+    rows += [(4, 2000, m, 1, 50.0 + m) for m in range(1, 13)]  # a single year has no trend
+    rows += [(5, 2000, 1, 1, None), (6, 2000, 13, 1, 40.0)]
+    df = spark.createDataFrame(rows, "station_number long, year long, month long, day long, max_temperature double")
+    found = {r["station_number"]: r for r in W.warming_trend(df).collect()}
+    assert set(found) == {1, 2, 3, 4} and found[4]["trend"] is None
+    for s in (1, 2, 3):
+        own = np.array([r for r in rows if r[0] == s])
+        columns = np.column_stack([own[:, 1], *(own[:, 2] == m for m in range(1, 13))])
+        slope = np.linalg.lstsq(columns, own[:, 4], rcond=None)[0][0]
+        assert found[s]["trend"] == pytest.approx(10 * slope, abs=1e-6)
+        assert (found[s]["n_rows"], found[s]["first_year"], found[s]["last_year"]) == (400, own[:, 1].min(), own[:, 1].max())
