@@ -7,8 +7,12 @@ between them are aligned in the same way. The share of the notice's words that
 find a partner is its coverage, so notices with names filled in, words
 changed or lines wrapped anew are still found.
 
-Only stretches about as long as the notice that hold enough of its words can
-reach the coverage, and texts that lack the words altogether are passed by.
+Most notices lie in a stretch about as long as themselves, so those that hold
+enough of the notice's words are aligned first. Into long notices much text may
+have been inserted. They are looked for in ever longer stretches, up to the
+whole text, where only words that stand together in both count: single words
+of a notice turn up in any long text. Texts that lack the words altogether are
+passed by.
 """
 
 from __future__ import annotations
@@ -66,6 +70,18 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+#: Notices of at least so many words are also found with any amount of text between their parts.
+LONG = 30
+#: Words in a row that count as standing together.
+TOGETHER = 4
+
+
+def in_runs(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The pairs that continue each other on both sides for ``TOGETHER`` words or more."""
+    edges = [i for i in range(1, len(pairs)) if pairs[i] != (pairs[i - 1][0] + 1, pairs[i - 1][1] + 1)]
+    return [p for a, b in zip([0, *edges], [*edges, len(pairs)]) if b - a >= TOGETHER for p in pairs[a:b]]
+
+
 class Notice:
     def __init__(self, license: str, needed: str, text: str, coverage: float):
         self.license, self.needed, self.words = license, set(needed.encode().split()), words_of(text.encode())
@@ -74,8 +90,8 @@ class Notice:
         #: Words of a stretch that is aligned: the notice with some room for additions.
         self.stretch = len(self.words) + len(self.words) // 4
 
-    def find(self, words: list[bytes], seen: set[bytes]) -> list[tuple[int, int, float]]:
-        """(first word, last word, coverage) of each place in a text where the notice stands."""
+    def find(self, words: list[bytes], seen: set[bytes]) -> list[tuple[int, int, int]]:
+        """(words found, first word, last word) of each place in a text where the notice stands."""
         if len(self.distinct - seen) > len(self.words) - self.least or not self.needed <= seen:
             return []
         held = np.concatenate([[0], np.cumsum(np.fromiter(map(self.distinct.__contains__, words), np.int64, len(words)))])
@@ -91,20 +107,38 @@ class Notice:
             pairs = align(part, self.words)
             if len(pairs) >= self.least and pairs[0][0] == 0 and self.needed <= {part[i] for i, _ in pairs}:
                 free = at + pairs[-1][0] + 1
-                found.append((at, free - 1, len(pairs) / len(self.words)))
-        return found
+                found.append((len(pairs), at, free - 1))
+        return found + self._find_parted(words, held, found) if len(self.words) >= LONG else found
+
+    def _find_parted(self, words: list[bytes], held: np.ndarray, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+        """Places where other text stands between parts of the notice.
+
+        Stretches overlap by half, so each place lies within one that is at most
+        four times as long; every length costs one pass over the text.
+        """
+        parted, size = [], 2 * self.stretch
+        while size < 4 * len(words):
+            for at in range(0, len(words), size // 2):
+                end = min(at + size, len(words))
+                if held[end] - held[at] < self.least or any(a < end and b >= at for _, a, b in found + parted):
+                    continue
+                pairs = in_runs(align(words[at:end], self.words))
+                if len(pairs) >= self.least and self.needed <= {words[at + i] for i, _ in pairs}:
+                    parted.append((len(pairs), at + pairs[0][0], at + pairs[-1][0]))
+            size *= 2
+        return parted
 
 
 def find_notices(text: bytes, notices: list[Notice]) -> list[dict]:
-    """Notices in a text by place; of overlapping ones the longest."""
+    """Notices in a text by place; of overlapping ones the one of which most words are found."""
     words = words_of(text)
     seen = set(words)
-    found = [(last - first, -first, share, n.license, last) for n in notices for first, last, share in n.find(words, seen)]
+    found = [(n_found, n_found / len(n.words), -first, n.license, last) for n in notices for n_found, first, last in n.find(words, seen)]
     if not found:
         return []
     spans = [m.span() for m in re.finditer(rb"[^ ]+", spaced(text))]
     chosen: list[tuple[int, int, float, str]] = []
-    for _, first, share, license, last in sorted(found, reverse=True):
+    for _, share, first, license, last in sorted(found, reverse=True):
         if all(last < a or -first > b for a, b, _, _ in chosen):
             chosen.append((-first, last, share, license))
     return [{"license": license, "coverage": share, "start": len(text[:spans[a][0]].decode("utf-8", "replace")),

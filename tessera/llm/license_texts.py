@@ -1,5 +1,46 @@
 """Licence notices to look for: (licence, words that must be found, text)."""
 
+#: Licences whose notices differ in their name and version only: (licence, word that tells it, name, versions).
+GNU = (
+    ("GPL", "general", "General", ("2", "3")),
+    ("LGPL", "lesser", "Lesser General", ("2.1", "3")),
+    ("AGPL", "affero", "Affero General", ("3",)),
+)
+GNU_NOTICE = """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public
+License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more
+details."""
+#: Conditions of the Creative Commons licences, in short and in full.
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
+
+def _gnu():
+    for family, telling, name, versions in GNU:
+        for version in versions:
+            license = f"{family}-{version}" if "." in version else f"{family}-{version}.0"
+            needed = f"gnu {telling} {version.replace('.', ' ')}"
+            yield license, needed, f"This work is licensed under the GNU {name} Public License, version {version}."
+            yield license, needed, GNU_NOTICE.format(name=name, version=version)
+
+
+def _creative_commons():
+    for short, full in CREATIVE_COMMONS:
+        for version in ("3.0", "4.0"):
+            words, license = version[0], f"CC-{short}-{version}"
+            yield license, f"cc {short.lower().replace('-', ' ')} {words}", f"Licensed under CC {short} {version}."
+            yield (license, f"creative {full.lower().replace('-', ' ')} {words}",
+                   f"This work is licensed under a Creative Commons {full} {version} International License.")
+
+
 NOTICES = (
     ("MIT", "mit", "Released under the MIT License."),
     ("MIT", "mit", "Licensed under the MIT License."),
@@ -20,13 +61,6 @@ License. You may obtain a copy of the License at http://www.apache.org/licenses/
 applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
 WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License."""),
-    ("GPL-3.0", "gnu general 3", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "gnu 3", """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
-version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-details."""),
     ("BSD", "redistribution binary", """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
@@ -39,9 +73,11 @@ provided that the above copyright notice and this permission notice appear in al
     ("MPL-2.0", "mozilla", """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
-    ("CC-BY-NC-4.0", "cc by nc 4", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "cc by sa 4", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "creative attribution 4", """
-This work is licensed under a Creative Commons Attribution 4.0 International License."""),
+    ("Unlicense", "unencumbered", """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+commercial or non-commercial, and by any means."""),
     ("All rights reserved", "all rights reserved", "All rights reserved."),
+    *_gnu(),
+    *_creative_commons(),
 )

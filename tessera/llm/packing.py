@@ -11,6 +11,10 @@ plan is made from it alone:
 3. round the repeat counts down to what is there;
 4. pack what is left over by best fit, the longest first.
 
+Patterns can use up short pieces that long ones would have needed later. So
+plans that repeat them less often, or not at all, are made as well, and the one
+with the fewest sequences is taken.
+
 The tasks then number the pieces of each length, and the plan says for every
 number which sequence it goes to and where in it.
 """
@@ -141,19 +145,17 @@ class Plan:
     """Places for the pieces of each length: rows (length, first number, first sequence, offset).
 
     The piece with number ``first number + i`` goes to ``first sequence + i``.
+    ``repeats`` says how often to use each pattern, as far as there are pieces.
     """
 
-    def __init__(self, histogram: dict[int, int], capacity: int):
+    def __init__(self, histogram: dict[int, int], capacity: int, repeats: dict[tuple[int, ...], int]):
         self.capacity, self.sequences = capacity, 0
         self.left = dict(histogram)
         self.used: dict[int, int] = defaultdict(int)
         self.slots: list[tuple[int, int, int, int]] = []
         self.room: dict[int, list[tuple[int, int]]] = defaultdict(list)  # free tokens -> (first sequence, how many)
-        patterns = fill_patterns(sorted(n for n in histogram if n < capacity), capacity)
-        repeats = fit_repeats(patterns, histogram)
-        for i in sorted(range(len(patterns)), key=lambda i: -repeats[i]):
-            pattern = patterns[i]
-            n = min(int(repeats[i] + 0.5), *(self.left[a] // pattern.count(a) for a in pattern))
+        for pattern, wanted in sorted(repeats.items(), key=lambda item: -item[1]):
+            n = min(wanted, *(self.left[a] // pattern.count(a) for a in pattern))
             if n:
                 self.place(self.sequences, n, 0, pattern)
                 self.sequences += n
@@ -186,6 +188,16 @@ class Plan:
                 self.room[free].append((sequence + full, n - full))
 
 
+def best_plan(histogram: dict[int, int], capacity: int, shares: tuple[float, ...] = (1.0, 0.5, 0.0)) -> Plan:
+    """The plan with the fewest sequences of those that repeat the patterns as
+    often as fitted, or ``shares`` of that. None is worse than best fit alone."""
+    patterns = fill_patterns(sorted(n for n in histogram if n < capacity), capacity)
+    repeats = fit_repeats(patterns, histogram)
+    plans = [Plan(histogram, capacity, {p: n for p, r in zip(patterns, repeats) if (n := int(r * share + 0.5))})
+             for share in shares]
+    return min(plans, key=lambda plan: plan.sequences)
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The columns of ``pieces``, then ``sequence_id`` and ``offset``.
 
@@ -198,7 +210,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = reliable_checkpoint(stored.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n")))
     # One row for each length: capacity rows at most.
     histogram = {r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("_n")).collect()}
-    plan = Plan(histogram, capacity)
+    plan = best_plan(histogram, capacity)
     slots = np.array(sorted(plan.slots) or np.zeros((0, 4)), np.int64)
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
