@@ -55,6 +55,11 @@ def is_blank(text: str | Column) -> Column:
     return (F.length(c) > 0) & c.rlike("^" + WHITE_SPACE_CLASS + "+$")
 
 
+def strip_white_space(text: str | Column) -> Column:
+    """``text`` without white space at either end."""
+    return F.regexp_replace(_col(text), f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+
+
 def python_list_literal(values: str | Column) -> Column:
     """Render an array of strings as ``['a', 'b']``; NULL items as ``None``."""
     items = F.transform(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import (
@@ -19,6 +19,7 @@ from ..functions.text import (
     is_blank,
     lower_full,
     starts_with_ignore_case,
+    strip_white_space,
     word_tokens,
 )
 from .keyed import count_per_element, top_k_per_group
@@ -217,3 +218,35 @@ def format_pair(left: str | Column, right: str | Column) -> Column:
     lc = F.col(left) if isinstance(left, str) else left
     rc = F.col(right) if isinstance(right, str) else right
     return F.format_string("('%s', %s)", lc, rc.cast("string"))
+
+
+# Lines of a file that one task goes through in order to find each line's speaker.
+BLOCK_LINES = 10_000
+
+
+def speeches(lines: DataFrame, file_col: str = "file_path", text_col: str = "line") -> DataFrame:
+    """``file_path, speaker, n_words``: every speech in texts of plays.
+
+    A speaker line has upper-case letters, no lower-case ones, and a full stop
+    at its end. What follows it, up to the next one, is its speech. Lines
+    delivered more than once count once; what stands before a file's first
+    speaker line is no speech.
+
+    A long file is cut into blocks by line number. Each block passes its last
+    speaker line on, so that no task needs the whole file.
+    """
+    text = strip_white_space(text_col)
+    names = text.endswith(".") & text.rlike(r"\p{Lu}") & ~text.rlike(r"\p{Ll}")
+    rows = lines.select(
+        F.col(file_col), F.floor(F.col("line_no") / BLOCK_LINES).alias("block"), "line_no", "line_id",
+        F.when(names, F.expr("struct(line_no, line_id)")).alias("start"),
+        F.when(names, text.substr(F.lit(1), F.length(text) - 1)).alias("speaker"),
+        F.when(names, 0).otherwise(F.size(word_tokens(text_col))).alias("n_words")).distinct()
+    earlier = Window.partitionBy(file_col).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(file_col, "block").agg(F.max("start").alias("latest")) \
+        .select(file_col, "block", F.max("latest").over(earlier).alias("carried"))
+    before = Window.partitionBy(file_col, "block").orderBy("line_no", "line_id").rowsBetween(Window.unboundedPreceding, 0)
+    spoken = rows.withColumn("current", F.max("start").over(before)).join(blocks, [file_col, "block"]) \
+        .withColumn("speech", F.coalesce("current", "carried")).where(F.col("speech").isNotNull())
+    return spoken.groupBy(file_col, "speech").agg(F.max("speaker").alias("speaker"), F.sum("n_words").alias("n_words")) \
+        .select(file_col, "speaker", "n_words")

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import python_tuple_literal
+from ..functions.text import python_tuple_literal, strip_white_space
 from ..operators import keyed as K
 from ..operators.routing import assign_parts, read_parts, write_parts
 from ..session import new_workspace, read_table
+from ..sources.tables import save_table
 from ..sources.text import write_lines
 
 # The subject list, in part order.
@@ -169,3 +170,41 @@ SELECT n.name,
             FROM makeup_marks m WHERE m.name IS NOT DISTINCT FROM n.name), []) AS makeup
 FROM names n
 """
+
+
+def term_report(marks: DataFrame) -> DataFrame:
+    """One row per student name: the mean in each subject, and over all marks.
+
+    A subject in which a name has rows but no mark gives 0.0, one without rows
+    NULL. Rows of subjects outside the list count nowhere.
+    """
+    subject = F.lower(strip_white_space("subject"))
+    means = []
+    for known in SUBJECTS:
+        here = subject == known.lower()
+        means.append(F.when(F.count(F.when(here, 1)) > 0, F.coalesce(F.avg(F.when(here, F.col("mark"))), F.lit(0.0))).alias(known.lower()))
+    return marks.where(_known_subject()).groupBy(strip_white_space("name").alias("name")).agg(
+        *means, F.count("mark").alias("n_marks"), F.coalesce(F.avg("mark"), F.lit(0.0)).alias("mean_mark"))
+
+
+def _known_subject():
+    return F.coalesce(F.lower(strip_white_space("subject")).isin([s.lower() for s in SUBJECTS]), F.lit(False))
+
+
+def marks_term_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each student's subject means over both registers; rows with an unusable subject are set aside unchanged."""
+    ws = new_workspace(spark, "marks_term_report")
+    marks = K.union_all([df.select("name", "subject", "mark") for df in (_marks(spark, folder), _makeup(spark, folder))])
+    marks.where(~_known_subject()).write.parquet(ws.path("quarantine"))
+    return save_table(term_report(marks), ws.table("report"), ws.path("report"))
+
+
+_STRIP_SQL = r"regexp_replace({x}, '^[\p{{Z}}\x{{09}}-\x{{0D}}]+|[\p{{Z}}\x{{09}}-\x{{0D}}]+$', '', 'g')"
+MARKS_TERM_REPORT_SQL = f"""
+WITH m AS (SELECT {_STRIP_SQL.format(x='name')} AS name, lower({_STRIP_SQL.format(x='subject')}) AS subject, mark
+  FROM (SELECT name, subject, mark FROM student_marks UNION ALL SELECT name, subject, mark FROM makeup_marks))
+SELECT name, {", ".join(f"CASE WHEN bool_or(subject = '{s.lower()}') THEN coalesce(avg(mark) FILTER (WHERE subject = '{s.lower()}'), 0.0) END"
+                        f" AS {s.lower()}" for s in SUBJECTS)},
+  count(mark) AS n_marks, coalesce(avg(mark), 0.0) AS mean_mark
+FROM m WHERE subject IN ({", ".join(f"'{s.lower()}'" for s in SUBJECTS)}) GROUP BY name
+"""

@@ -4,10 +4,13 @@ aggregations, so hot keys are combined map-side."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import temporal as TM
+from ..operators.profile import column_profile
 from ..operators.questions import normalised_tags
 from ..operators.weather import reading_date
 from ..session import read_table
@@ -239,3 +242,13 @@ spells AS (SELECT station_number, min(date) AS start_date, max(date) AS end_date
 SELECT station_number, start_date, end_date, n_days FROM spells
 QUALIFY row_number() OVER (PARTITION BY station_number ORDER BY n_days DESC, start_date) = 1
 """
+
+
+PROFILED_TABLES = ("book_lines", "weather_daily", "weather_feed", "student_marks", "makeup_marks",
+                   "contact_emails", "contact_phones", "person_rows", "questions")
+
+
+def table_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values, distinct values and the weight of the most frequent one, for every column of all tables."""
+    return reduce(DataFrame.unionByName, [
+        column_profile(read_table(spark, folder, name)).select(F.lit(name).alias("table_name"), "*") for name in PROFILED_TABLES])

@@ -286,3 +286,24 @@ def count_words_in_files(spark: SparkSession, source: str, output: str) -> DataF
                          new_workspace(spark, "count_words_in_files").path("counts"))
     write_lines(counts, output, T.format_pair("word", "n"))
     return counts
+
+
+def speaker_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Who speaks how often, and how much, in texts of plays."""
+    return T.speeches(_lines(spark, folder)).groupBy("file_path", "speaker").agg(
+        F.count(F.lit(1)).alias("n_speeches"), F.sum("n_words").alias("n_words"), F.max("n_words").alias("longest_speech"))
+
+
+SPEAKER_WORD_COUNTS_SQL = r"""
+WITH l AS (SELECT DISTINCT file_path, line_no, line_id, line,
+    regexp_replace(line, '^[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+|[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+$', '', 'g') AS t
+  FROM book_lines),
+s AS (SELECT *, t LIKE '%.' AND regexp_matches(t, '\p{Lu}') AND NOT regexp_matches(t, '\p{Ll}') AS speaks FROM l),
+n AS (SELECT *, sum(speaks::INT) OVER (PARTITION BY file_path ORDER BY line_no, line_id ROWS UNBOUNDED PRECEDING) AS speech FROM s),
+p AS (SELECT file_path, max(t) FILTER (WHERE speaks) AS t,
+    coalesce(sum(len(regexp_extract_all(line, '[\p{L}\p{N}_]+'))) FILTER (WHERE NOT speaks), 0) AS words
+  FROM n WHERE speech > 0 GROUP BY file_path, speech)
+SELECT file_path, left(t, -1) AS speaker, count(*) AS n_speeches,
+  CAST(sum(words) AS BIGINT) AS n_words, CAST(max(words) AS BIGINT) AS longest_speech
+FROM p GROUP BY ALL
+"""

@@ -28,7 +28,7 @@ def test_job_on_empty_tables(spark, empty_folder, name):
     rows = df.collect()
     if name in ("marks_overall_mean", "udaf_combine_global"):
         assert [tuple(r) for r in rows] == [(0.0,)]
-    elif name not in ("table_row_count", "dataflow_run", "warehouse_run"):
+    elif name not in ("table_row_count", "table_column_profile", "dataflow_run", "warehouse_run"):
         assert rows == []
 
 

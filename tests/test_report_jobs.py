@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tessera.operators.profile import column_profile
 from tessera.plans import report_jobs as R
 
 from .compare import assert_same_bag
@@ -17,3 +18,31 @@ SQL_JOBS = [n[:-4].lower() for n in dir(R) if n.endswith("_SQL") and not n.start
 def test_report_matches_sql(spark, data_root, folder, name):
     d = f"{data_root}/{folder}"
     assert_same_bag(getattr(R, name)(spark, d), duck(d), getattr(R, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_profile_counts_what_the_columns_hold(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    con, want = duck(d), set()
+    for table in R.PROFILED_TABLES:
+        for (column,) in con.execute(f"SELECT column_name FROM (DESCRIBE {table})").fetchall():
+            want.add((table, column, *con.execute(
+                f"SELECT coalesce(sum(n), 0)::BIGINT, coalesce(sum(n) FILTER (WHERE v IS NULL), 0)::BIGINT, count(v),"
+                f" coalesce(max(n) FILTER (WHERE v IS NOT NULL), 0)"
+                f" FROM (SELECT {column} AS v, count(*) AS n FROM {table} GROUP BY 1)").fetchone()))
+    assert {tuple(r) for r in R.table_column_profile(spark, d).collect()} == want
+
+
+def test_profile_of_values_that_only_look_alike_or_different(spark):
+    rows = spark.sql("""SELECT * FROM VALUES
+        (0.0D, timestamp'2024-10-27 00:30:00Z', named_struct('a', array(1, null), 'b', -0.0D), 'a'),
+        (-0.0D, timestamp'2024-10-27 01:30:00Z', named_struct('a', array(1, null), 'b', 0.0D), 'a '),
+        (double('nan'), null, named_struct('a', null, 'b', null), ''),
+        (double('nan'), null, null, null) AS t(d, t, s, x)""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+        got = {r[0]: tuple(r)[1:] for r in column_profile(rows).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {"d": (4, 0, 2, 2), "t": (4, 2, 2, 1), "s": (4, 1, 2, 2), "x": (4, 1, 3, 1)}

@@ -22,7 +22,7 @@ SQL_JOBS = [
     "lower_word_count", "case_word_count", "char_count_as_written", "short_words", "word_routing",
     "line_lengths", "non_empty_lines", "tokenize_lines", "file_line_stats", "word_count_per_file",
     "top_words_per_file", "word_document_frequency", "book_lines_dedup", "approx_distinct_words_per_file",
-    "word_bigram_counts", "word_search_index", "file_key_terms",
+    "word_bigram_counts", "word_search_index", "file_key_terms", "speaker_word_counts",
 ]
 
 
@@ -33,7 +33,7 @@ def test_text_job_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["lower_word_count", "tokenize_lines", "file_line_stats", "word_routing",
-                                  "word_bigram_counts", "word_search_index", "file_key_terms"])
+                                  "word_bigram_counts", "word_search_index", "file_key_terms", "speaker_word_counts"])
 def test_text_job_on_odd_tables(spark, odd_dir, name):
     con = duck(odd_dir)
     assert_same_bag(getattr(J, name)(spark, odd_dir), con, getattr(J, name.upper() + "_SQL"))
@@ -148,3 +148,11 @@ def test_key_terms_against_plain_python(spark):
         want += [(f, rank, w, words[f][w], spread[w]) for rank, (_, w) in enumerate(scored[:3], 1)]
     got = T.key_terms(T.word_count_per_file(lines), k=3).drop("score")
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_speeches_run_on_from_block_to_block(spark, monkeypatch):
+    monkeypatch.setattr(T, "BLOCK_LINES", 2)
+    texts = ["Act one", " FIRST LORD. ", "Good day, my", "good lord", "", "and again", "SECOND LORD.", "FIRST LORD.", "Farewell.", "ÉMILE 2.", "42."]
+    lines = _lines(spark, texts)
+    got = Counter((r.speaker, r.n_words) for r in T.speeches(lines.union(lines.limit(4))).collect())
+    assert got == Counter([("FIRST LORD", 7), ("SECOND LORD", 0), ("FIRST LORD", 1), ("ÉMILE 2", 1)])
