@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import ROWS_AT_A_TIME, drop_judged, spaced, table, text_bytes, words_of
+from .common import ROWS_AT_A_TIME, code_point_places, keep_texts, reliable_checkpoint, spaced, table, text_bytes, words_of
 
 SHINGLE = 5
 #: Bits in which the fingerprints of a window and an item may differ.
@@ -115,9 +115,12 @@ class ItemIndex:
             inside = size - SHINGLE + 1
             if self.similarity * inside > len(places):
                 break
-            # A window that could pass starts less than its own length before a shared shingle.
-            begin = np.unique((places[:, None] - np.arange(inside)).ravel())
-            begin = begin[(begin >= 0) & (begin + size <= len(words))]
+            if len(places) * inside < len(words):
+                # A window that could pass starts less than its own length before a shared shingle.
+                begin = np.unique((places[:, None] - np.arange(inside)).ravel())
+                begin = begin[(begin >= 0) & (begin + size <= len(words))]
+            else:
+                begin = np.arange(len(words) - size + 1)
             held = np.searchsorted(places, begin + inside) - np.searchsorted(places, begin)
             begin = begin[held >= self.similarity * inside]
             starts.append(begin)
@@ -138,23 +141,52 @@ class ItemIndex:
         covered = np.cumsum(edge[:-1]) > 0
         place = np.cumsum(covered) - 1
         prints = self.fingerprints(words[covered].astype(np.int64), place[starts], sizes)
-        best: dict[int, tuple[float, int]] = {}
-        for window, item in zip(*self.near(prints, sizes)):
-            start = int(starts[window])
-            likeness = self.compare(words[start:start + int(sizes[window])], self.items[item])
-            if likeness >= self.similarity and likeness > best.get(item, (0.0,))[0]:
-                best[item] = (likeness, start)
+        window, item = self.near(prints, sizes)
+        order = np.lexsort((starts[window], item))
+        found_items, first = np.unique(item[order], return_index=True)
+        best = [(i, *self.best_window(words, starts[window[near]].tolist(), self.items[i]))
+                for i, near in zip(found_items.tolist(), np.split(order, first[1:]))]
+        best = [b for b in best if b[1] >= self.similarity]
         if best:
             spans = [m.span() for m in re.finditer(rb"[^ ]+", spaced(text))]
-            for item, (likeness, start) in sorted(best.items()):
-                ends = spans[start][0], spans[start + int(self.sizes[item]) - 1][1]
-                yield self.names[item], likeness, *(len(text[:end].decode("utf-8", "replace")) for end in ends)
+            ends = [(spans[start][0], spans[start + int(self.sizes[i]) - 1][1]) for i, _, start in best]
+            chars = code_point_places(text, (place for pair in ends for place in pair))
+            for (i, likeness, _), (begin, end) in zip(best, ends):
+                yield self.names[i], likeness, chars[begin], chars[end]
 
     @staticmethod
-    def compare(a: np.ndarray, b: np.ndarray) -> float:
-        """Sum of the smaller over sum of the larger shingle counts."""
-        one, other = (Counter(zip(*(x.tolist()[i:] for i in range(SHINGLE)))) for x in (a, b))
-        return (one & other).total() / (one | other).total()
+    def best_window(words: np.ndarray, starts: list[int], item: np.ndarray) -> tuple[float, int]:
+        """The likeness and start of the item-sized window most like the item, the first of several.
+
+        Likeness is the sum of the smaller over the sum of the larger shingle
+        counts. Windows that overlap share most shingles, so the counts slide
+        from each to the next.
+        """
+        inside = len(item) - SHINGLE + 1
+        wanted = Counter(zip(*(item.tolist()[i:] for i in range(SHINGLE))))
+        held: Counter = Counter()
+        common, low, high, best = 0, 0, 0, (0.0, 0)
+        for start in starts:
+            if start >= high:
+                held.clear()
+                common, low, high = 0, start, start
+            for shingle in _shingles(words, low, start):
+                if held[shingle] <= wanted[shingle]:
+                    common -= 1
+                held[shingle] -= 1
+            for shingle in _shingles(words, high, start + inside):
+                if held[shingle] < wanted[shingle]:
+                    common += 1
+                held[shingle] += 1
+            low, high = start, start + inside
+            best = max(best, (common / (2 * inside - common), -start))
+        return best[0], -best[1]
+
+
+def _shingles(words: np.ndarray, first: int, last: int) -> Iterator[tuple[int, ...]]:
+    """The shingles that start at ``first`` and up to ``last``, exclusive."""
+    part = words[first:last + SHINGLE - 1].tolist() if last > first else []
+    return zip(*(part[i:] for i in range(SHINGLE)))
 
 
 def leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -165,21 +197,28 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFra
     punctuation. Items of fewer than five words, and null texts, match
     nothing. Repeated documents or items give repeated rows.
     """
-    stated = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
-    chars = stated.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 1 + chars // PART_CHARS
     source = docs.select("doc_id", text_bytes().alias("_text"))
-    out = T.StructType([source.schema["doc_id"], stated.schema["item_id"], T.StructField("similarity", T.DoubleType()),
+    out = T.StructType([source.schema["doc_id"], items.schema["item_id"], T.StructField("similarity", T.DoubleType()),
                         T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-    found = None
-    for part in range(parts):
-        # Each part holds about PART_CHARS characters, however many items there are.
-        of_part = stated.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        one = source.mapInArrow(_search([tuple(r) for r in of_part.collect()], similarity, out), out)
+    parts, found = _parts(items), None
+    for number in range(parts):
+        one = source.mapInArrow(_search(_part(items, parts, number), similarity, out), out)
+        if parts > 1:
+            one = reliable_checkpoint(one)  # lets go of this part's items before the next are read
         found = one if found is None else found.union(one)
     return found
 
 
+def _parts(items: DataFrame) -> int:
+    """Number of parts of about PART_CHARS characters each, however many items there are."""
+    return 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
+
+
+def _part(items: DataFrame, parts: int, number: int) -> list[tuple[object, str]]:
+    stated = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
+    return [tuple(r) for r in stated.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).collect()]
+
+
 def _search(items: list[tuple[object, str]], similarity: float, out: T.StructType):
     from pyspark.sql.pandas.types import to_arrow_schema
     schema = to_arrow_schema(out)
@@ -197,9 +236,21 @@ def _search(items: list[tuple[object, str]], similarity: float, out: T.StructTyp
     return run
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return drop_judged(docs, lambda rows: leaks(rows, items))
+def without_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item, each judged by its own text."""
+    parts = _parts(items)
+    for number in range(parts):
+        docs = keep_texts(docs, _clean(_part(items, parts, number), similarity))
+        if parts > 1:
+            docs = reliable_checkpoint(docs)
+    return docs
+
+
+def _clean(items: list[tuple[object, str]], similarity: float):
+    def start():
+        index = ItemIndex(items, similarity)
+        return lambda texts: [next(index.leaks(t), None) is None for t in texts]
+    return start
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

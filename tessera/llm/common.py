@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -62,6 +62,26 @@ def map_texts(docs: DataFrame, keep: list[str], text: str,
     return source.mapInArrow(run, out)
 
 
+def keep_texts(docs: DataFrame, start: Callable[[], Callable[[list[bytes]], list[bool]]], text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is kept, judged where they are read, so that no text is shuffled.
+
+    ``start`` runs once in each task and returns the function that tells for
+    each of a list of whole texts (UTF-8, null as empty) whether its row stays.
+    """
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(at, ROWS_AT_A_TIME)
+                texts = part.column(place)
+                raw = texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary())
+                yield part.filter(pa.array(judge([t or b"" for t in raw.to_pylist()]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def drop_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose ``key`` is in ``ids``; null keys stay.
 
@@ -71,24 +91,22 @@ def drop_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     return docs.join(ids.select(key).distinct().hint("shuffle_hash"), key, "left_anti")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key ``_row`` of id and text, never null and sorted by id, missing ids last.
+def keyed(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a key ``name`` of id and text, never null and sorted by id, missing ids last.
 
     It tells apart rows that share an id or have none. Only rows that repeat
     both id and text have the same key.
     """
-    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
-                                            F.md5(text_bytes()).alias("digest")))
+    return docs.withColumn(name, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                          F.md5(text_bytes()).alias("digest")))
 
 
-def drop_judged(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``docs`` without the rows that ``rejected`` returns, each judged by its own text.
-
-    ``rejected`` gets the key of each row as ``doc_id``, and its ``text``.
-    """
-    rows = keyed(docs)
-    bad = rejected(rows.select(F.col("_row").alias("doc_id"), "text"))
-    return drop_ids(rows, bad.select(F.col("doc_id").alias("_row")), "_row").select(docs.columns)
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as make it differ from all columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def first_rows(docs: DataFrame, group: Callable[[DataFrame], DataFrame], first: str) -> DataFrame:
@@ -97,15 +115,16 @@ def first_rows(docs: DataFrame, group: Callable[[DataFrame], DataFrame], first:
     ``group`` gets the key of each row as ``doc_id``, and its ``text``; it
     returns every ``doc_id`` with the smallest of its group as ``first``.
     """
-    rows = keyed(docs)
-    found = group(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), (F.col("doc_id") == F.col(first)).alias("_is_first"))
-    again = reliable_checkpoint(found.where("_is_first").groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
-                                .where("_n > 1").select("_row"))
-    single = drop_ids(rows, found.where("NOT _is_first").select("_row").union(again), "_row").select(docs.columns)
+    key, mark = free_name(docs, "_row"), free_name(docs, "_again")
+    rows = keyed(docs, key)
+    found = group(rows.select(F.col(key).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(key), (F.col("doc_id") == F.col(first)).alias("_is_first"))
+    again = reliable_checkpoint(found.where("_is_first").groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                                .where("_n > 1").select(key))
+    single = drop_ids(rows, found.where("NOT _is_first").select(key).union(again), key).select(docs.columns)
     # Only rows delivered repeatedly are brought together, to leave one of each.
-    repeated = mark_members(rows, again, ["_row"], "_again").where("_again").dropDuplicates(["_row"]) \
-        .join(again, "_row", "left_semi").select(docs.columns)
+    repeated = mark_members(rows, again, [key], mark).where(F.col(mark)).dropDuplicates([key]) \
+        .join(again, key, "left_semi").select(docs.columns)
     return single.union(repeated)
 
 
@@ -126,6 +145,15 @@ def mark_members(rows: DataFrame, members: DataFrame, key: list[str], name: str)
         .drop("_bucket", "_bits")
 
 
+def code_point_places(text: bytes, places: Iterable[int]) -> dict[int, int]:
+    """How many code points precede each of some byte ``places``, counted in one pass."""
+    counted, last, n = {}, 0, 0
+    for place in sorted(set(places)):
+        n += len(text[last:place].decode("utf-8", "replace"))
+        counted[place], last = n, place
+    return counted
+
+
 def spaced(text: bytes) -> bytes:
     """The text with every byte of a separator as a space."""
     if not text.isascii():
@@ -139,5 +167,5 @@ def words_of(text: bytes) -> list[bytes]:
     return spaced(lower).split()
 
 
-__all__ = ["drop_ids", "drop_judged", "first_rows", "keyed", "map_texts", "mark_members", "reliable_checkpoint", "spaced",
+__all__ = ["code_point_places", "drop_ids", "first_rows", "keep_texts", "map_texts", "mark_members", "reliable_checkpoint", "spaced",
            "table", "text_bytes", "words_of"]

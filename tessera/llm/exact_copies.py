@@ -33,10 +33,12 @@ def copies(docs: DataFrame, text: str = "text") -> DataFrame:
     Of rows whose normalised texts are equal, exactly one stays, one with the
     smallest ``doc_id``, and ``group_size`` counts them all. That holds for
     rows that repeat an id and its text, too. A row without an id stays only
-    where its whole group has none.
+    where its whole group has none. Columns of ``docs`` that are named like a
+    result give way to it.
     """
-    carried = [c for c in docs.columns if c != text]
-    begun = docs.withColumns({"_norm": normalised(text)}).withColumns(
+    carried = [c for c in docs.columns if c not in (text, "keep_id", "group_size", "kept")]
+    # Packed into one column, they can't clash with the names used here.
+    begun = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in carried]).alias("_carried"), normalised(text).alias("_norm")).withColumns(
         {"_length": F.length("_norm"), "_prefix": F.xxhash64(F.substring("_norm", 1, PREFIX_CHARS))})
 
     counted = reliable_checkpoint(begun.groupBy("_length", "_prefix").agg(F.count(F.lit(1)).alias("_n")))
@@ -46,14 +48,14 @@ def copies(docs: DataFrame, text: str = "text") -> DataFrame:
     hashed = mark_members(begun, same_start, ["_length", "_prefix"], "_shared") \
         .withColumn("_full", F.when(F.col("_shared"), F.sha2("_norm", 256)))
     # Documents that no other can equal get a key of their own, so they don't meet in one partition.
-    rows = reliable_checkpoint(hashed.select(*carried, "_full", F.monotonically_increasing_id().alias("_number"), F.coalesce(
+    rows = reliable_checkpoint(hashed.select("doc_id", "_carried", "_full", F.monotonically_increasing_id().alias("_number"), F.coalesce(
         "_full", F.concat(F.lit("alone "), F.col("doc_id").cast("string")), F.lit("alone")).alias("_key")))
     # Stored, so that the join deals out both sides itself and can split the rows of a very large group.
     groups = reliable_checkpoint(rows.where(F.col("_full").isNotNull()).groupBy("_key").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", "_number")).alias("_first"), F.count(F.lit(1)).alias("_size")))
     keep = F.when(F.col("_size").isNull(), F.col("doc_id")).otherwise(F.col("_first.doc_id"))
     return rows.join(groups, "_key", "left").select(
-        *carried, keep.alias("keep_id"), F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
+        "_carried.*", keep.alias("keep_id"), F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("_number") == F.col("_first._number"), F.lit(True)).alias("kept"))
 
 

@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import map_texts, spaced, table, words_of
+from .common import code_point_places, map_texts, spaced, table, words_of
 from .license_texts import NOTICES
 
 
@@ -141,8 +141,9 @@ def find_notices(text: bytes, notices: list[Notice]) -> list[dict]:
     for _, share, first, license, last in sorted(found, reverse=True):
         if all(last < a or -first > b for a, b, _, _ in chosen):
             chosen.append((-first, last, share, license))
-    return [{"license": license, "coverage": share, "start": len(text[:spans[a][0]].decode("utf-8", "replace")),
-             "end": len(text[:spans[b][1]].decode("utf-8", "replace"))} for a, b, share, license in sorted(chosen)]
+    chars = code_point_places(text, (place for a, b, _, _ in chosen for place in (spans[a][0], spans[b][1])))
+    return [{"license": license, "coverage": share, "start": chars[spans[a][0]], "end": chars[spans[b][1]]}
+            for a, b, share, license in sorted(chosen)]
 
 
 def licenses(docs: DataFrame, notices: tuple[tuple[str, str, str], ...] = NOTICES, coverage: float = 0.8) -> DataFrame:

@@ -36,8 +36,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from .common import map_texts, reliable_checkpoint, table
 
 CAPACITY = 2048
-#: Words that a task remembers the ids of before it starts afresh.
-REMEMBERED = 500_000
+#: Words that a task remembers the ids of before it starts afresh, and their longest length in bytes.
+REMEMBERED, SHORT = 500_000, 64
 
 
 class ByteSigns(dict):
@@ -68,8 +68,6 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         text = word.decode("utf-8", "replace")
         letters, sign = (text[:-1], text[-1]) if text[-1] in self.signs else (text, "")
         # Latin-1 letters are single code points in every normal form, and so are their small forms.
@@ -82,7 +80,10 @@ class WordIds(dict):
             found += self.signs[sign]
         else:
             found = self.encoded(text)
-        self[word] = found
+        if len(word) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found
         return found
 
     def text(self, text: bytes) -> bytes:

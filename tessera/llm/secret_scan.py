@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import map_texts, table
+from .common import code_point_places, map_texts, table
 
 
 @dataclass(frozen=True)
@@ -206,8 +206,8 @@ class Scanner:
                         found.append((start, free[rule], rule))
         found.sort(key=lambda x: (x[0], x[2]))
         if found and not text.isascii():
-            found = [(a := len(text[:start].decode("utf-8", "replace")), a + end - start, rule)
-                     for start, end, rule in found]
+            chars = code_point_places(text, (start for start, _, _ in found))
+            found = [(chars[start], chars[start] + end - start, rule) for start, end, rule in found]
         return found
 
 

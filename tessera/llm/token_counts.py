@@ -21,8 +21,8 @@ from .common import map_texts, table
 
 #: How byte-level BPE cuts a text into pre-tokens.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Merged pre-tokens that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Merged pre-tokens that a task remembers before it starts afresh, and their longest length.
+REMEMBERED, SHORT = 500_000, 64
 
 
 def whole_tokens(tokenizer: Tokenizer) -> list[str]:
@@ -45,10 +45,12 @@ class TokenCounter(dict):
         self.special = regex.compile("|".join(special)) if special else None
 
     def __missing__(self, pre_token: str) -> int:
-        if len(self) > len(self.whole) + REMEMBERED:
-            self.clear()
-            self.update(self.whole)
-        n = self[pre_token] = len(self.tokenizer.encode(pre_token, add_special_tokens=False).ids)
+        n = len(self.tokenizer.encode(pre_token, add_special_tokens=False).ids)
+        if len(pre_token) <= SHORT:
+            if len(self) > len(self.whole) + REMEMBERED:
+                self.clear()
+                self.update(self.whole)
+            self[pre_token] = n
         return n
 
     def count(self, text: str) -> int:

@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import map_texts, table
+from .common import keep_texts, map_texts, table
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 WORD = re.compile(r"\w+")
@@ -186,6 +186,19 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> Data
                      "score double, predicted int, offending array<struct<start:int,end:int,probability:double>>")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """``docs`` without the rows that :func:`score` predicts to be toxic, each judged by its own text."""
+    def start():
+        words = WordWeights(model.weights)
+
+        def clean(raw: bytes) -> bool:
+            odds = [o for _, _, o in model.sentence_scores(raw.decode("utf-8", "replace"), words)]
+            return model.probability(np.array(odds)) < threshold
+        return lambda texts: list(map(clean, texts))
+
+    return keep_texts(docs, start)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labelled ones that are not held out."""
     docs = table(spark, folder, "documents")

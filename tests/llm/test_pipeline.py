@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import corpus_pipeline
 from tessera.llm import benchmark_leaks, exact_copies, near_copies, toxicity
-from tessera.llm.common import drop_judged
 
 
 def test_stages_filter_and_pack(spark, sf0001, tmp_path):
@@ -36,4 +35,4 @@ def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark):
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert left(benchmark_leaks.without_leaks(docs, items)) == clean
     model = toxicity.ToxicityModel(-5.0, {"item3$": 9.0})
-    assert left(drop_judged(docs, lambda rows: toxicity.score(rows, model).where("predicted = 1"))) == clean
+    assert left(toxicity.without_toxic(docs, model)) == clean
