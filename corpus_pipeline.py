@@ -10,17 +10,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.llm import benchmark_leaks, exact_copies, near_copies, packing, toxicity
-from tessera.llm.common import drop_judged, table
+from tessera.llm.common import table
 from tessera.session import new_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    model = toxicity.learn(docs, table(spark, sf_dir, "labels"))
-    return drop_judged(docs, lambda rows: toxicity.score(rows, model).where(F.col("predicted") == 1))
+    return toxicity.without_toxic(docs, toxicity.learn(docs, table(spark, sf_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
