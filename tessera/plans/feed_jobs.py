@@ -10,6 +10,7 @@ from ..operators.weather import STATION_DAY
 from ..session import new_workspace, read_table
 from ..sources import feed as FD
 from ..sources import tables as TB
+from ..sources.files import write_named_csv
 from .weather_jobs import WEATHER_SCHEMA, WEATHER_WITH_ADDRESS_SCHEMA
 
 
@@ -112,3 +113,23 @@ def weather_feed_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     days = added.select(*STATION_DAY).distinct().withColumn("_new", F.lit(True))
     return spark.table(target).join(days, list(STATION_DAY), "left").select(
         *WEATHER_WITH_ADDRESS_SCHEMA.names, F.col("_new").isNotNull().alias("added"))
+
+
+def export_years(weather: DataFrame, path: str) -> None:
+    """Write the readings below the new folder ``path``, one file ``weather_YEAR.csv`` a year, as the loads accept them."""
+    write_named_csv(weather.select(*WEATHER_SCHEMA.names), path,
+                    F.concat(F.lit("weather_"), F.coalesce(F.col("year").cast("string"), F.lit("undated")), F.lit(".csv")))
+
+
+def weather_year_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the weather table as one CSV file a year, and read the files back with their names."""
+    ws = new_workspace(spark, "weather_year_files")
+    export_years(read_table(spark, folder, "weather_daily"), ws.path("years"))
+    return spark.read.schema(WEATHER_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(ws.path("years")) \
+        .select(F.col("_metadata.file_name").alias("file_name"), *WEATHER_SCHEMA.names)
+
+
+WEATHER_YEAR_FILES_SQL = """
+SELECT 'weather_' || year || '.csv' AS file_name, station_number, year, month, day, max_temperature, min_temperature, rain, snow
+FROM weather_daily
+"""

@@ -17,7 +17,7 @@ and reports over delivered lines see :mod:`tessera.sources.feed`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -53,3 +53,25 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, hea
     malformed row (wrong field count or a bad value) fails the load."""
     return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
             .option("enforceSchema", False).csv(path))
+
+
+def write_named_csv(df: DataFrame, path: str, name: Column) -> None:
+    """Write one CSV file with a header for each ``name``, straight below the new folder ``path``.
+
+    Every file is written by a task of its own. NULL becomes an empty field.
+    Files get their names once all are complete; until then, and if the job
+    fails, they lie in a folder below ``path`` that Spark's readers pass over.
+    """
+    spark = df.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        raise FileExistsError(f"{path} exists; name a new folder")
+    parts = f"{path.rstrip('/')}/_parts"
+    df.withColumn("_file", name).repartition("_file").write.partitionBy("_file") \
+        .option("header", True).option("maxRecordsPerFile", 0).csv(parts)
+    for part in fs.globStatus(hadoop.Path(parts + "/_file=*/part-*")) or []:
+        source = part.getPath()
+        if not fs.rename(source, hadoop.Path(target, source.getParent().getName().split("=", 1)[1])):
+            raise OSError(f"could not name {source}")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
+
+import pytest
 
 from tessera.plans import feed_jobs as FJ
 from tessera.plans.weather_jobs import WEATHER_WITH_ADDRESS_SCHEMA
@@ -11,7 +14,8 @@ from tessera.sources import feed as FD
 from tessera.sources import tables as TB
 from tessera.streaming import jobs as S
 
-from .compare import spark_bag
+from .compare import assert_same_bag, spark_bag
+from .conftest import duck
 
 # Made-up delivered files: one good JSON file, one CSV with a bad row, one good CSV.
 FILES = {
@@ -97,3 +101,24 @@ def test_gap_fill_adds_only_missing_days(spark):
         assert sorted(r["max_temperature"] for r in added.collect()) == want
         assert [r["feed_file"] for r in FJ.rejected_files(spark, ws.path(f"report{run}")).collect()] == ["b.csv"]
         assert sorted(r["max_temperature"] for r in spark.table(ws.table("w")).collect()) == [50.0, 50.0, 51.0, 52.0]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_year_files_hold_every_reading_exactly(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    rows = FJ.weather_year_files(spark, folder)
+    assert_same_bag(rows, duck(folder), FJ.WEATHER_YEAR_FILES_SQL)
+    stored = spark.read.parquet(f"{folder}/weather_daily.parquet").select(*rows.columns[1:])
+    assert rows.drop("file_name").exceptAll(stored).isEmpty()
+
+
+def test_year_files_load_again_and_replace_nothing(spark, sf0001, tmp_path):
+    weather = spark.read.parquet(f"{sf0001}/weather_daily.parquet").where("year between 1990 and 1992 and day < 28")
+    path = str(tmp_path / "years")
+    FJ.export_years(weather, path)
+    assert {f for f in os.listdir(path) if f[0] not in "._"} == {f"weather_{y}.csv" for y in (1990, 1991, 1992)}
+    target = f"years_{uuid.uuid4().hex}"
+    report = FJ.load_files(spark, path, target, str(tmp_path / "table"))
+    assert report.where("accepted").count() == 3 and spark.table(target).count() == weather.count()
+    with pytest.raises(FileExistsError):
+        FJ.export_years(weather, path)
