@@ -133,20 +133,21 @@ FROM person_rows p JOIN f USING (row_id) GROUP BY batch_id
 def weather_station_gap_days(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and year with readings: each calendar day without a valid reading.
 
-    The calendar is generated per station-year (one row per day, so it grows
-    with the stations and years in the data) and anti-joined on
-    (station, date) with the distinct valid reading dates.
+    Readings are reduced to one row per station and year, with a bit for each
+    day that has one. Each such row then gives its own missing days, so the
+    calendar, which can be far larger than the readings, is never shuffled.
     """
-    from ..operators.weather import reading_date
-
-    w = read_table(spark, folder, "weather_daily").select("station_number", "year", reading_date().alias("date"))
-    seen = w.where(F.col("date").isNotNull()).select("station_number", "date").distinct()
-    years = w.where(F.col("year").between(1, 9999)).select("station_number", "year").distinct()
-    start = F.make_date(F.col("year").cast("int"), F.lit(1), F.lit(1))
-    end = F.make_date(F.col("year").cast("int"), F.lit(12), F.lit(31))
-    calendar = years.select("station_number", "year",
-                            F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias("date"))
-    return calendar.join(seen, ["station_number", "date"], "left_anti").select("station_number", "year", "date")
+    day = F.dayofyear(F.when(F.col("station_number").isNotNull(), reading_date()))  # without a station, no day is filled
+    rows = read_table(spark, folder, "weather_daily").where(F.col("year").between(1, 9999)) \
+        .select("station_number", "year", day.alias("_day"))
+    bit = F.expr("shiftleft(1L, _day & 63)")
+    read = [F.coalesce(F.bit_or(F.when(F.shiftright("_day", 6) == i, bit)), F.lit(0)).alias(f"_read{i}") for i in range(6)]
+    years = rows.groupBy("station_number", "year").agg(*read)
+    start, end = (F.make_date(F.col("year").cast("int"), F.lit(m), F.lit(d)) for m, d in ((1, 1), (12, 31)))
+    calendar = years.select("station_number", "year", start.alias("_start"), F.array(*[f"_read{i}" for i in range(6)]).alias("_read"),
+                            F.explode(F.sequence(F.lit(1), F.dayofyear(end))).alias("_day"))
+    missing = calendar.where(F.getbit(F.expr("_read[shiftright(_day, 6)]"), F.expr("_day & 63")) == 0)
+    return missing.select("station_number", "year", F.date_add("_start", F.col("_day") - 1).alias("date"))
 
 
 WEATHER_STATION_GAP_DAYS_SQL = f"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 import pytest
 
 from tessera.operators.profile import column_profile
@@ -46,3 +49,17 @@ def test_profile_of_values_that_only_look_alike_or_different(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == {"d": (4, 0, 2, 2), "t": (4, 2, 2, 1), "s": (4, 1, 2, 2), "x": (4, 1, 3, 1)}
+
+
+def test_gap_days_come_from_the_readings_without_a_shuffled_calendar(spark, tmp_path):
+    """A full leap year but for two days, repeated and impossible dates, and readings without a station."""
+    year = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(366)]
+    missing = {dt.date(2024, 3, 4), dt.date(2024, 12, 31)}
+    rows = [(1, d.year, d.month, d.day) for d in year if d not in missing] + [(1, 2024, 1, 1), (2, 2023, 2, 29), (None, 2024, 5, 5)]
+    spark.createDataFrame(rows, "station_number long, year long, month long, day long").write.parquet(str(tmp_path / "weather_daily.parquet"))
+    gaps = R.weather_station_gap_days(spark, str(tmp_path))
+    want = [(1, 2024, d) for d in missing] + [(None, 2024, d) for d in year]
+    want += [(2, 2023, dt.date(2023, 1, 1) + dt.timedelta(days=i)) for i in range(365)]
+    assert Counter(map(tuple, gaps.collect())) == Counter(want)
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.index("Generate") < plan.index("Aggregate")
