@@ -162,11 +162,20 @@ def top_words(lines: DataFrame, k: int = 100, text_col: str = "line") -> DataFra
 def word_index(lines: DataFrame) -> DataFrame:
     """``word, line_id, file_path, line_no, n``: which lines hold a lower-cased word, and how often.
 
-    Rows of one ``line_id`` are copies of a line and count once. Removing them
-    brings the rows of a line together, so counting needs no further shuffle.
+    Rows of one ``line_id`` are copies of a line and count once. Words are
+    counted within their line, where equal ones stand together once sorted, so
+    that a task keeps one line in memory and not all the words it has met.
     """
-    words = lower_tokens(dedup_lines(lines), keep=["line_id", "file_path", "line_no"])
-    return words.groupBy("word", "line_id", "file_path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    keep = ["line_id", "file_path", "line_no"]
+    # Exploding a one-element array makes a column of its own, which isn't computed again at every later use.
+    lowered = F.array_sort(F.transform(word_tokens("line"), lambda t: lower_full(t)))
+    words = dedup_lines(lines).select(*keep, F.explode(F.array(lowered)).alias("_words")).where(F.size("_words") > 0)
+    starts = F.filter(F.sequence(F.lit(0), F.size("_words") - 1),
+                      lambda i: (i == 0) | (F.get("_words", i) != F.get("_words", i - 1)))
+    runs = words.select(*keep, "_words", F.explode(F.array(starts)).alias("_starts")) \
+        .select(*keep, "_words", "_starts", F.posexplode("_starts").alias("_run", "_at"))
+    end = F.coalesce(F.get("_starts", F.col("_run") + 1), F.size("_words"))
+    return runs.select(F.get("_words", F.col("_at")).alias("word"), *keep, (end - F.col("_at")).cast("bigint").alias("n"))
 
 
 def find_word(index: DataFrame, word: str) -> DataFrame:

@@ -216,10 +216,13 @@ GROUP BY file_path
 
 
 def word_search_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Store which lines hold each word, clustered by word for look-ups with ``find_word``."""
+    """Store which lines hold each word, clustered by word for look-ups with ``find_word``.
+
+    Clustering reads its rows more than once, so they are written as they come first.
+    """
     ws = new_workspace(spark, "word_search_index")
-    return save_table(T.word_index(_lines(spark, folder)), ws.table("words"), path=ws.path("words"),
-                      layout=Layout(cluster_by=("word",)))
+    rows = materialize(T.word_index(_lines(spark, folder)), ws.path("rows"))
+    return save_table(rows, ws.table("words"), path=ws.path("words"), layout=Layout(cluster_by=("word",)))
 
 
 WORD_SEARCH_INDEX_SQL = f"""

@@ -189,13 +189,18 @@ def distribute_for_write(df: DataFrame, layout: Layout) -> DataFrame:
     hot partition over several tasks and merges small ones. Clustered writes
     range-partition on the partition and cluster columns (plus a row hash
     as the last key, so one frequent value can still span tasks) and sort
-    each task's rows, giving files with narrow, mostly disjoint ranges.
+    each task's rows, giving files with narrow, mostly disjoint ranges. The
+    session's number of shuffle partitions is raised for a table so large that
+    a task would have to sort more than ``ROWS_PER_TASK`` rows.
     """
     parts = layout.partition_columns()
     if layout.cluster_by:
         keys = [*parts, *layout.cluster_by]
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        return df.repartitionByRange(*[F.col(c) for c in keys], spread).sortWithinPartitions(*keys)
+        by = [*[F.col(c) for c in keys], F.xxhash64(*[F.col(c) for c in df.columns])]
+        tasks = -(-df.count() // ROWS_PER_TASK)
+        enough = tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = df.repartitionByRange(*by) if enough else df.repartitionByRange(tasks, *by)
+        return ranges.sortWithinPartitions(*keys)
     if parts:
         return df.hint("rebalance", *parts)
     return df

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import text as T
 from tessera.plans import text_jobs as J
+from tessera.sources import tables
 from tessera.sources.tables import Layout, save_table
 
 from .compare import assert_same_bag, spark_bag
@@ -136,6 +137,24 @@ def test_word_index_look_up_reads_few_files(spark, tmp_path):
     assert "EqualTo(word,birch3)" in T.find_word(index, "Birch3")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_word_index_counts_within_the_line(spark):
+    """No task gathers the words of many lines in order to count them."""
+    texts = ["b a B a a", "", " - ", "c", "Z z", "a " * 3000 + "b"]
+    index = T.word_index(_lines(spark, texts))
+    want = {(w, i): n for i, text in enumerate(texts) for w, n in Counter(re.findall(r"\w+", text.lower())).items()}
+    assert sorted(((r["word"], r["line_id"]), r["n"]) for r in index.collect()) == sorted(want.items())
+    plan = index._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and plan.index("Generate") < plan.index("Aggregate")
+
+
+def test_clustered_writes_get_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    rows = spark.range(5000).select((F.col("id") % 7).alias("k"), "id")
+    spread = tables.distribute_for_write(rows, Layout(cluster_by=("k",)))
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and len(sizes) >= 40 and max(sizes) < 400
+
+
 def test_key_terms_against_plain_python(spark):
     """Made-up files: one word in all of them, ties in the score, and a file without words."""
     files = {"a": "sun sun sea sky sky", "b": "sun sea moon", "c": "sun moon star rain wind", "d": " . "}
